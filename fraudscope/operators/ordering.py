@@ -84,8 +84,8 @@ def ordered_positions(
             **{f"cum_{k}": F.col(f"_off_{k}") + F.col(f"_lcum_{k}") for k in weights},
         }
     )
-    helper = [c for c in result.columns if c.startswith("_")]
-    return result.drop(*helper)
+    keep = set(df.columns) | {position_col} | {f"cum_{k}" for k in weights}
+    return result.drop(*[c for c in result.columns if c not in keep])
 
 
 def exact_quantiles(
