@@ -83,18 +83,33 @@ def class_report(counts: DataFrame) -> DataFrame:
     )
 
 
-def score_steps(scored: DataFrame, label: str = "label", score: str = "score", num_buckets: int | None = None) -> DataFrame:
-    """One row per distinct score (descending) with pos, neg and running tp, fp including it."""
-    grouped = scored.groupBy(score).agg(
+def score_steps(
+    scored: DataFrame,
+    label: str = "label",
+    score: str = "score",
+    num_buckets: int | None = None,
+    by: list[str] | None = None,
+) -> DataFrame:
+    """One row per (group and) distinct score, descending, with pos, neg and running tp, fp.
+
+    The running counts include the row's own score and restart in each group of ``by``.
+    """
+    by = list(by or [])
+    grouped = scored.groupBy(*by, score).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")
     )
-    steps = ordered_positions(
-        grouped,
-        [F.col(score).desc()],
-        {"tp": F.col("pos"), "fp": F.col("neg")},
-        num_buckets=num_buckets,
+    order = [F.col(c).asc() for c in by] + [F.col(score).desc()]
+    steps = ordered_positions(grouped, order, {"tp": F.col("pos"), "fp": F.col("neg")}, num_buckets=num_buckets)
+    if not by:
+        return steps
+    base = steps.groupBy(*by).agg(
+        F.min(F.col("cum_tp") - F.col("pos")).alias("_btp"), F.min(F.col("cum_fp") - F.col("neg")).alias("_bfp")
+    )
+    return (
+        steps.join(F.broadcast(base), by)
+        .withColumns({"cum_tp": F.col("cum_tp") - F.col("_btp"), "cum_fp": F.col("cum_fp") - F.col("_bfp")})
+        .drop("_btp", "_bfp")
     )
-    return steps
 
 
 def average_precision(scored: DataFrame, label: str = "label", score: str = "score", num_buckets: int | None = None) -> DataFrame:
