@@ -50,14 +50,16 @@ ENRICHED_COLUMNS = (
 )
 
 
-def attach_labels(tx: DataFrame, labels: DataFrame) -> DataFrame:
+def attach_labels(tx: DataFrame, labels: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Inner join of distinct transactions to decoded labels (id, is_fraud) on ``id``.
 
     Unlabelled transactions and labels without a transaction drop out. Both sides grow
     with the data, so this is a shuffle join on ``id``; the de-duplication of the
-    transactions already hash-partitions them on ``id``.
+    transactions already hash-partitions them on ``id``. A stream that removes repeated
+    deliveries itself passes ``deduplicate=False``.
     """
-    return distinct_transactions(tx).join(labels.select("id", "is_fraud"), "id", "inner")
+    rows = distinct_transactions(tx) if deduplicate else tx
+    return rows.join(labels.select("id", "is_fraud"), "id", "inner")
 
 
 def label_transactions(tx: DataFrame, labels: DataFrame) -> DataFrame:
@@ -102,13 +104,14 @@ def enrich(
     mcc_lookup: DataFrame,
     max_rows: int = BROADCAST_MAX_ROWS,
     salt_buckets: int = 0,
+    deduplicate: bool = True,
 ) -> DataFrame:
     """One row per labelled distinct transaction with category text, user and card columns.
 
     Users join on client_id and cards on card_id alone (the card's owner is not checked).
     A missing user or card leaves its columns null; null keys never match. Texts stay raw.
     """
-    labelled = attach_labels(tx, labels)
+    labelled = attach_labels(tx, labels, deduplicate)
     with_mcc = describe_mcc(labelled, mcc_lookup, max_rows)
     with_users = join_dimension(
         with_mcc, prefix_users(users), "client_id", "left", max_rows, salt_buckets, salt_key="id"
