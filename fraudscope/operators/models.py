@@ -98,6 +98,15 @@ def class_weight_values(train: DataFrame, label: str, weighting: str) -> dict[in
     return {0: 1.0, 1: 1.0}
 
 
+# Label metadata declaring two classes, so a train part holding one class still gives a
+# two-class model (MLlib would otherwise infer the class count from the largest label).
+BINARY_LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": "label"}}
+
+
+def binary_label(label: str):
+    return F.col(label).cast("double").alias("label", metadata=BINARY_LABEL_METADATA)
+
+
 def _weight_column(label: str, weights: dict[int, float]):
     return F.when(F.col(label) == 1, F.lit(weights[1])).otherwise(F.lit(weights[0])).cast("double")
 
@@ -121,11 +130,19 @@ def _estimator(spec: ModelSpec, weight_sum: float):
 class FittedModel:
     """A fitted pipeline with the train statistics it needs to score new rows."""
 
-    def __init__(self, spec: ModelSpec, features: list[str], stats: DataFrame, pipeline: PipelineModel):
+    def __init__(
+        self,
+        spec: ModelSpec,
+        features: list[str],
+        stats: DataFrame,
+        pipeline: PipelineModel | None,
+        constant_score: float | None = None,
+    ):
         self.spec = spec
         self.features = list(features)
         self.stats = stats
         self.pipeline = pipeline
+        self.constant_score = constant_score
         self._stat_rows = {r["feature"]: r for r in stats.collect()}
 
     def _inputs(self, df: DataFrame) -> DataFrame:
@@ -145,7 +162,10 @@ class FittedModel:
 
     def transform(self, df: DataFrame, label: str = "is_fraud", threshold: float = 0.5) -> DataFrame:
         """(id, label, score, prediction): fraud probability and the hard label (> threshold)."""
-        x = self._inputs(df).withColumn("label", F.col(label).cast("double")).withColumn("weight", F.lit(1.0))
+        if self.constant_score is not None:
+            scored = df.select("id", F.col(label).cast("int").alias("label"), F.lit(self.constant_score).alias("score"))
+            return scored.withColumn("prediction", predict("score", threshold))
+        x = self._inputs(df).withColumn("label", binary_label(label)).withColumn("weight", F.lit(1.0))
         out = self.pipeline.transform(x)
         scored = out.select(
             "id",
@@ -155,9 +175,10 @@ class FittedModel:
         return scored.withColumn("prediction", predict("score", threshold))
 
     def save(self, path: str) -> None:
-        self.pipeline.write().overwrite().save(f"{path}/pipeline")
+        if self.pipeline is not None:
+            self.pipeline.write().overwrite().save(f"{path}/pipeline")
         self.stats.write.mode("overwrite").parquet(f"{path}/stats")
-        meta = {"spec": asdict(self.spec), "features": self.features}
+        meta = {"spec": asdict(self.spec), "features": self.features, "constant_score": self.constant_score}
         spark = self.stats.sparkSession
         spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").json(f"{path}/meta")
 
@@ -166,7 +187,9 @@ class FittedModel:
         meta = json.loads(spark.read.json(f"{path}/meta").first()["meta"])
         spec = ModelSpec(**meta["spec"])
         stats = spark.read.parquet(f"{path}/stats")
-        return FittedModel(spec, meta["features"], stats, PipelineModel.load(f"{path}/pipeline"))
+        constant = meta.get("constant_score")
+        pipeline = None if constant is not None else PipelineModel.load(f"{path}/pipeline")
+        return FittedModel(spec, meta["features"], stats, pipeline, constant)
 
 
 def fit_model(spec: ModelSpec, train: DataFrame, features: list[str] | tuple[str, ...], label: str = "is_fraud") -> FittedModel:
@@ -174,11 +197,13 @@ def fit_model(spec: ModelSpec, train: DataFrame, features: list[str] | tuple[str
     features = list(features)
     stats = standardization_stats(train, features)
     stats = train.sparkSession.createDataFrame(stats.collect(), stats.schema)
+    counts = {r[0]: r[1] for r in train.groupBy(F.col(label).cast("int")).count().collect()}
+    if counts.get(0, 0) == 0 or counts.get(1, 0) == 0:
+        # One class only: every row gets that class's probability.
+        return FittedModel(spec, features, stats, None, 0.0 if counts.get(1, 0) == 0 else 1.0)
     weights = class_weight_values(train, label, spec.weighting)
-    partial = FittedModel(spec, features, stats, PipelineModel(stages=[]))
-    x = partial._inputs(train).withColumns(
-        {"label": F.col(label).cast("double"), "weight": _weight_column(label, weights)}
-    )
+    partial = FittedModel(spec, features, stats, None)
+    x = partial._inputs(train).withColumns({"label": binary_label(label), "weight": _weight_column(label, weights)})
     weight_sum = x.agg(F.sum("weight")).first()[0] or 0.0
     pipeline = Pipeline(
         stages=[VectorAssembler(inputCols=features, outputCol="features", handleInvalid="error"), _estimator(spec, weight_sum)]
