@@ -33,14 +33,19 @@ TRANSACTION_COLUMNS = (
 USER_MONEY_COLUMNS = ("per_capita_income", "yearly_income", "total_debt")
 
 
-def distinct_transactions(tx: DataFrame) -> DataFrame:
+def distinct_transactions(tx: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per transaction id.
 
-    Rows that share an id are identical copies, so any copy may stay. The aggregation
-    is partial per task before the shuffle on ``id``, and that hash partitioning is the
-    one the label join needs, so Spark reuses it instead of shuffling again.
+    Rows that share an id are identical copies, so removing repeated whole rows leaves
+    one row per id, and a subset of columns that includes ``id`` may be de-duplicated the
+    same way (the scan then reads only those columns). The rows are hash-partitioned on
+    ``id`` once: that partitioning serves the hash aggregation that drops the copies and
+    the shuffle join to the labels that follows, so there is a single exchange. Unlike
+    ``dropDuplicates``, which keeps the first value of each text column through a
+    sort-based aggregate, this stays a hash aggregate.
     """
-    return tx.dropDuplicates(["id"])
+    rows = tx.select(*columns) if columns else tx
+    return rows.repartition("id").distinct()
 
 
 def clean_transactions(tx: DataFrame, lenient: bool = False) -> DataFrame:
@@ -49,7 +54,11 @@ def clean_transactions(tx: DataFrame, lenient: bool = False) -> DataFrame:
     No row is dropped: a bad date gives a null ``ts`` and a null amount stays null.
     """
     amount = parse_money("amount", lenient)
-    return distinct_transactions(tx).select(
+    return distinct_transactions(tx).select(*_clean_columns(amount))
+
+
+def _clean_columns(amount):
+    return (
         "id",
         parse_timestamp("date").alias("ts"),
         "client_id",
@@ -66,6 +75,12 @@ def clean_transactions(tx: DataFrame, lenient: bool = False) -> DataFrame:
     )
 
 
+def clean_transaction_times(tx: DataFrame, lenient: bool = False) -> DataFrame:
+    """(id, ts, amount, use_chip) of distinct transactions: what label-level reports need."""
+    distinct = distinct_transactions(tx, ["id", "date", "amount", "use_chip"])
+    return distinct.select("id", parse_timestamp("date").alias("ts"), parse_money("amount", lenient).alias("amount"), "use_chip")
+
+
 def parse_faults(tx: DataFrame) -> DataFrame:
     """Counts of null or unparseable dates and amounts over distinct transactions."""
     distinct = distinct_transactions(tx)

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,6 +53,8 @@ def ordered_positions(
     weights = weights or {}
     spark = df.sparkSession
     checkpoint_root(spark)
+    # The row count and the checkpoint both read the input: compute it once.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     if num_buckets is None:
         num_buckets = bucket_count(df.count(), rows_per_bucket)
     weighted = df.withColumns({f"_w_{k}": v for k, v in weights.items()}) if weights else df
@@ -69,6 +72,7 @@ def ordered_positions(
     )
     # Fix the sampled range boundaries: the per-bucket totals and the rows must agree.
     local = local.checkpoint(eager=True)
+    df.unpersist()
     totals = local.select("_bucket", "_bucket_rows", *[f"_btot_{k}" for k in weights]).dropDuplicates(["_bucket"])
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     # One row per bucket: this window is over a table as small as the partition count.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudscope.operators.cleaning import clean_transactions
+from fraudscope.operators.cleaning import clean_transaction_times
 from fraudscope.operators.enrich import attach_labels, enrich
 from fraudscope.sources import (
     read_cards,
@@ -57,8 +57,8 @@ def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled transactions with parsed ts and amount (clean_transactions columns + is_fraud)."""
-    clean = clean_transactions(transactions(spark, data_dir))
+    """Labelled distinct transactions as (id, ts, amount, use_chip, is_fraud), parsed."""
+    clean = clean_transaction_times(transactions(spark, data_dir))
     return clean.join(labels(spark, data_dir), "id", "inner")
 
 
