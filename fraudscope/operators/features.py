@@ -188,9 +188,9 @@ class Preparation:
     medians: DataFrame | None = None
 
     def save(self, path: str) -> None:
-        self.codebook.write.mode("overwrite").parquet(f"{path}/codebook")
+        self.codebook.write.mode("errorifexists").parquet(f"{path}/codebook")
         if self.medians is not None:
-            self.medians.write.mode("overwrite").parquet(f"{path}/medians")
+            self.medians.write.mode("errorifexists").parquet(f"{path}/medians")
 
     @staticmethod
     def load(spark: SparkSession, path: str, with_medians: bool = True) -> "Preparation":

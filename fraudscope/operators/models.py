@@ -176,11 +176,11 @@ class FittedModel:
 
     def save(self, path: str) -> None:
         if self.pipeline is not None:
-            self.pipeline.write().overwrite().save(f"{path}/pipeline")
-        self.stats.write.mode("overwrite").parquet(f"{path}/stats")
+            self.pipeline.write().save(f"{path}/pipeline")
+        self.stats.write.mode("errorifexists").parquet(f"{path}/stats")
         meta = {"spec": asdict(self.spec), "features": self.features, "constant_score": self.constant_score}
         spark = self.stats.sparkSession
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").json(f"{path}/meta")
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("errorifexists").json(f"{path}/meta")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "FittedModel":

@@ -60,7 +60,7 @@ def temporal_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     test = split.where(F.col("split") == "test").drop("split")
     blocks = splits.expanding_folds(train, preparation.FOLDS)
     path = f"{folder}/train_blocks"
-    blocks.write.mode("overwrite").parquet(path)
+    blocks.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path), test, folder
 
 
@@ -148,15 +148,20 @@ def temporal_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- scoring with a saved model ----------------------------------------------------
 
 
+# Folders of models this process saved, by (working root, data folder, model name).
+_SAVED_MODELS: dict[tuple[str, str, str], str] = {}
+
+
 def saved_temporal_model(spark: SparkSession, data_dir: str, spec: ModelSpec = LOGISTIC_TEMPORAL) -> str:
-    """Folder holding a saved model and its preparation; fitted on the train rows when absent."""
-    folder = work_dir(spark, "saved", spec.name)
-    try:
-        FittedModel.load(spark, f"{folder}/model")
-        feat.Preparation.load(spark, f"{folder}/preparation")
-        return folder
-    except Exception:
-        pass
+    """Folder holding a model and its preparation fitted on the train rows of ``data_dir``.
+
+    The first call for a data folder fits and saves into a new folder; later calls in the
+    same process return that folder, so scoring jobs reuse one fit and never refit.
+    """
+    key = (work_dir(spark), data_dir.rstrip("/"), spec.name)
+    if key in _SAVED_MODELS:
+        return _SAVED_MODELS[key]
+    folder = work_dir(spark, "saved", spec.name, fresh=True)
     enriched = tables.enriched(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     prep = feat.fit_temporal(enriched)
     prep.save(f"{folder}/preparation")
@@ -166,6 +171,7 @@ def saved_temporal_model(spark: SparkSession, data_dir: str, spec: ModelSpec = L
     model = fit_model(spec, train, feat.TEMPORAL_FEATURES)
     model.save(f"{folder}/model")
     enriched.unpersist()
+    _SAVED_MODELS[key] = folder
     return folder
 
 
@@ -183,7 +189,7 @@ def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = saved_temporal_model(spark, data_dir)
     scored = score_with_saved(tables.enriched(spark, data_dir), folder)
     path = work_dir(spark, "scores", fresh=True)
-    scored.write.mode("overwrite").parquet(path)
+    scored.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -195,13 +201,13 @@ def stratified_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     prepared, _, folder = preparation.archive_features(spark, data_dir)
     split = splits.stratified_split(prepared, "is_fraud", 0.2, preparation.SEED)
     path = f"{folder}/split"
-    split.write.mode("overwrite").parquet(path)
+    split.write.mode("errorifexists").parquet(path)
     split = spark.read.parquet(path)
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
     folds = splits.stratified_folds(train, "is_fraud", preparation.FOLDS, preparation.SEED)
     fpath = f"{folder}/train_folds"
-    folds.write.mode("overwrite").parquet(fpath)
+    folds.write.mode("errorifexists").parquet(fpath)
     return spark.read.parquet(fpath), test, folder
 
 

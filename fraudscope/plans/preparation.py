@@ -84,7 +84,7 @@ def category_codebook(spark: SparkSession, data_dir: str) -> DataFrame:
     base = feat.temporal_base(tables.enriched(spark, data_dir))
     codebook = feat.fit_codebook(base, feat.TEMPORAL_CATEGORICAL)
     path = work_dir(spark, "codebook", fresh=True)
-    codebook.write.mode("overwrite").parquet(path)
+    codebook.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
-    """Write a (possibly large) table, replacing any earlier one at ``path``.
+    """Write a (possibly large) table to a new folder ``path``; an existing one is an error.
+
+    Nothing already at ``path`` is replaced or removed, so a mistyped path cannot wipe data.
 
     Parquet keeps the types; ``fmt='csv'`` writes text with a header row. Each task
     writes its own file, so the write scales with the cluster.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "parquet":
@@ -27,10 +29,10 @@ def write_report(df: DataFrame, path: str, order_by: list[str] | None = None) ->
     """Write an aggregated report as one CSV file with a header.
 
     Only for small results (metrics, profiles, rankings): the rows are gathered into a
-    single task so the report is one readable file.
+    single task so the report is one readable file. ``path`` must not exist yet.
     """
     small = df.coalesce(1)
     if order_by:
         small = small.sortWithinPartitions(*order_by)
-    small.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    small.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
     return path
