@@ -38,14 +38,14 @@ def distinct_transactions(tx: DataFrame, columns: list[str] | None = None) -> Da
 
     Rows that share an id are identical copies, so removing repeated whole rows leaves
     one row per id, and a subset of columns that includes ``id`` may be de-duplicated the
-    same way (the scan then reads only those columns). The rows are hash-partitioned on
-    ``id`` once: that partitioning serves the hash aggregation that drops the copies and
-    the shuffle join to the labels that follows, so there is a single exchange. Unlike
-    ``dropDuplicates``, which keeps the first value of each text column through a
-    sort-based aggregate, this stays a hash aggregate.
+    same way (the scan then reads only those columns). ``distinct`` is a hash aggregate
+    that first drops copies inside each input partition and only then shuffles, so even
+    an id repeated across a third of all rows sends at most one row per input partition
+    to its reducer. Shuffling on ``id`` before removing copies would instead move every
+    copy of a hot id into a single task.
     """
     rows = tx.select(*columns) if columns else tx
-    return rows.repartition("id").distinct()
+    return rows.distinct()
 
 
 def clean_transactions(tx: DataFrame, lenient: bool = False) -> DataFrame:
