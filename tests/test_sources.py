@@ -42,3 +42,15 @@ def test_parquet_round_trip(spark, tmp_path):
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
     csv = write_table(df, str(tmp_path / "c"), fmt="csv")
     assert spark.read.option("header", True).csv(csv).count() == 50
+
+
+def test_write_refuses_to_replace_existing_folder(spark, tmp_path):
+    df = spark.range(5)
+    path = write_table(df, str(tmp_path / "kept"))
+    try:
+        write_table(spark.range(1), path)
+    except Exception as exc:
+        assert "already exists" in str(exc).lower() or "path_already_exists" in str(exc).lower()
+    else:
+        raise AssertionError("an existing folder was replaced")
+    assert spark.read.parquet(path).count() == 5
