@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudscope.llm import contamination, credentials, languages, token_files
+from fraudscope.llm import contamination, credentials, languages, main_text, quality, token_files
 from fraudscope.llm.columns import fold_of, read_table
+from fraudscope.llm.similar_texts import link_similar_texts
 from fraudscope.llm.subwords import Subwords
 
 
@@ -66,3 +67,22 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every document's token ids to files and return what the files hold per document."""
     folder = token_files.token_folder(spark)
     return token_files.read_token_files(token_files.write_token_files(read_table(spark, data_dir, "documents"), folder), folder)
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page and its length in characters."""
+    pages = read_table(spark, data_dir, "pages")
+    text = main_text.extract(F.col("html"), main_text.fit_weights(pages))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that a document is good text, and whether it is kept."""
+    docs = read_table(spark, data_dir, "documents")
+    score = quality.score_quality(F.col("text"), quality.fit_scorer(docs))
+    return docs.select("doc_id", score.alias("score")).withColumn("kept", F.col("score") >= quality.KEEP)
+
+
+def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by the Jaccard similarity of their word n-grams."""
+    return link_similar_texts(read_table(spark, data_dir, "documents"))
