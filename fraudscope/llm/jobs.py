@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fraudscope.llm import contamination, credentials, languages, main_text, quality, token_files
 from fraudscope.llm.columns import fold_of, read_table
 from fraudscope.llm.similar_texts import link_similar_texts
+from fraudscope.llm.similar_vectors import link_similar_vectors
 from fraudscope.llm.subwords import Subwords
 
 
@@ -86,3 +87,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by the Jaccard similarity of their word n-grams."""
     return link_similar_texts(read_table(spark, data_dir, "documents"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near copies among the embedding vectors of each label."""
+    return link_similar_vectors(read_table(spark, data_dir, "embeddings"))

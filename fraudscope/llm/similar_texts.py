@@ -26,53 +26,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudscope.llm.columns import texts_of
+from fraudscope.llm.columns import runs, texts_of
 from fraudscope.llm.components import components, stored
+from fraudscope.llm.hashing import BASE, mixed, shingles
 
-LOWER = bytes(b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
 GROUP = 256  # sets
 CHUNK = 1 << 21  # shingles counted at a time
 OFTEN = 8  # occurrences in a chunk that make a shingle frequent
 FREQUENT = 1 << 20  # frequent shingles kept at most; they are broadcast with 16 bytes each
 COMMON = 8  # sets that share a shingle before it names a group
 
-_random = np.random.default_rng(20_240_229)
-BYTE_VALUES = _random.integers(1, 1 << 63, 256, np.uint64)
-BASE = np.uint64(0x9E3779B97F4A7C15)
-BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
-
-
-def powers(n: int) -> list[np.ndarray]:
-    """BASE ** k and its inverse, modulo 2 ** 64, for k below n at least."""
-    if len(_powers[0]) < n:
-        for k, base in enumerate((BASE, BACK)):
-            steps = np.full(2 * n, base)
-            steps[0] = 1
-            _powers[k] = np.multiply.accumulate(steps)
-    return _powers
-
-
-def mixed(values: np.ndarray) -> np.ndarray:
-    values = (values ^ values >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    return values ^ values >> np.uint64(32)
-
-
-def shingles(text: str, width: int) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of a text's runs of ``width`` words, or of all if fewer."""
-    words = text.encode("utf-8", "replace").translate(LOWER).split()
-    if not words:
-        return np.empty(0, np.uint64)
-    line = np.frombuffer(b" ".join(words), np.uint8)
-    ends = np.append(np.flatnonzero(line == 0x20), len(line))
-    starts = np.append(0, ends[:-1] + 1)
-    up, down = powers(len(line) + 1)
-    sums = np.append(np.uint64(0), np.cumsum(BYTE_VALUES[line] * up[: len(line)]))
-    last = min(width, len(words)) - 1
-    starts, ends = starts[: len(starts) - last], ends[last:]
-    hashes = np.sort(mixed((sums[ends] - sums[starts]) * down[starts]))
-    return hashes[np.append(True, hashes[1:] != hashes[:-1])]
-
 
 def frequent_shingles(docs: DataFrame, text: str, width: int) -> np.ndarray:
     """Hashes of frequent shingles, the rarest first. They only set the order of comparison."""
@@ -153,12 +116,12 @@ def candidate_groups(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     return groups, one.join(other, "token").where("group_a < group_b or group_a = group_b and members_a > 1")
 
 
-def local_links(one: list[np.ndarray], other: list[np.ndarray] | None, percent: int) -> list[tuple[int, int]]:
+def local_links(one: list[np.ndarray], other: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links between two groups of sets (or inside one), as few as connect the same sets.
 
     Positions count through the first group and on through the second.
     """
-    sets = one + (other or [])
+    sets = one + other
     sizes = np.array([len(s) for s in sets])
     grams, where = np.unique(np.concatenate(sets), return_inverse=True)
     rows = np.repeat(np.arange(len(sets)), sizes)
@@ -224,27 +187,16 @@ def link_similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text",
     opened = sides.join(whole, "group").select("one", "other", "group", "set", "grams")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def links(pair, rows) -> list[dict]:
-            one, other = ([r for r in rows if r[0] == side] for side in pair)
-            other = [] if pair[0] == pair[1] else other
-            if not one or pair[0] != pair[1] and not other:
-                return []
-            grams = [[np.frombuffer(r[2], np.uint64) for r in side] for side in (one, other)]
-            names = [r[1] for r in one + other]
-            return [{"a": names[a], "b": names[b]} for a, b in local_links(grams[0], grams[1] or None, percent)]
-
-        schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-        pair, rows = None, []
-        for batch in batches:
-            out = []
-            for one, other, *row in zip(*(column.to_pylist() for column in batch.columns)):
-                if (one, other) != pair:
-                    out += links(pair, rows) if rows else []
-                    pair, rows = (one, other), []
-                rows.append(row)
-            yield pa.RecordBatch.from_pylist(out, schema)
-        if rows:
-            yield pa.RecordBatch.from_pylist(links(pair, rows), schema)
+        for (one, other), rows in runs(batches, 2):
+            names, groups = rows["set"].to_numpy(), rows["group"].to_numpy()
+            grams = [np.frombuffer(value, np.uint64) for value in rows["grams"].to_pylist()]
+            first, second = np.flatnonzero(groups == one), np.flatnonzero(groups == other)
+            if len(first) and len(second):
+                second = second if one != other else second[:0]
+                names = names[np.append(first, second)]
+                found = local_links([grams[k] for k in first], [grams[k] for k in second], percent)
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(names[list(side)]) for side in zip(*found)], ["a", "b"])
 
     links = opened.repartition("one", "other").sortWithinPartitions("one", "other").mapInArrow(compare, "a bigint, b bigint")
     joined = components(links).select(F.col("node").alias("set"), "component")
