@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudscope.llm import contamination, credentials, languages, main_text, quality, token_files
+from fraudscope.llm import class_model, contamination, credentials, languages, main_text, quality, token_files
 from fraudscope.llm.columns import fold_of, read_table
 from fraudscope.llm.similar_texts import link_similar_texts
 from fraudscope.llm.similar_vectors import link_similar_vectors
@@ -92,3 +92,11 @@ def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near copies among the embedding vectors of each label."""
     return link_similar_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document; a seventh of the documents is held out of training."""
+    held_out = (fold_of(F.col("doc_id"), 7) == 2).alias("held_out")
+    docs = read_table(spark, data_dir, "documents")
+    scores = class_model.score_texts(docs, docs.where(~held_out))
+    return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
