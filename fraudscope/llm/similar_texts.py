@@ -34,6 +34,7 @@ GROUP = 256  # sets
 CHUNK = 1 << 21  # shingles counted at a time
 OFTEN = 8  # occurrences in a chunk that make a shingle frequent
 FREQUENT = 1 << 20  # frequent shingles kept at most; they are broadcast with 16 bytes each
+MARKS = 1 << 26  # bits that tell the sets to open, 8 MB; more sets than bits only cost time
 COMMON = 8  # sets that share a shingle before it names a group
 
 
@@ -65,8 +66,63 @@ def frequent_shingles(docs: DataFrame, text: str, width: int) -> np.ndarray:
     return top["shingle"].to_numpy(np.int64)[::-1].view(np.uint64)
 
 
+def bitmap(grams: np.ndarray) -> np.ndarray:
+    """One bit for each value of the shingles' low bits, two to four times as many as shingles."""
+    bits = np.zeros(max(64, 2 << len(grams).bit_length()), bool) if len(grams) else np.zeros(64, bool)
+    bits[grams & np.uint64(len(bits) - 1)] = True
+    return np.packbits(bits, bitorder="little")
+
+
+def folded(bits: np.ndarray, size: int) -> np.ndarray:
+    """The same bitmap for fewer low bits."""
+    while len(bits) > size:
+        bits = bits[: len(bits) // 2] | bits[len(bits) // 2 :]
+    return bits
+
+
+def open_groups(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Rows (one, other, group, set) of the sets that may have partners across a pair of groups.
+
+    A set's shingles whose bit is missing in the union of the other group's bitmaps are in
+    none of its members, which bounds the overlap with all of them at once. Where that leaves
+    both groups open, the bitmaps of the members bound each overlap in the same way.
+    """
+    for (one, other), rows in runs(batches, 2):
+        groups, sizes = rows["group"].to_numpy(), rows["n"].to_numpy()
+        maps = [np.frombuffer(b, np.uint8) for b in rows["bits"].to_pylist()]
+        width = min(map(len, maps))
+        maps = np.array([folded(b, width) for b in maps])
+        sides = np.flatnonzero(groups == one), np.flatnonzero(groups == other)
+        if one != other:
+            closed = []
+            for k in (0, 1):
+                union = np.bitwise_or.reduce(maps[sides[1 - k]], axis=0)
+                lost = np.bitwise_count(maps[sides[k]] & ~union).sum(axis=1, dtype=np.int64)
+                closed.append(100 * (sizes[sides[k]] - lost) < percent * sizes[sides[k]])
+            sides = sides[0][~closed[0]], sides[1][~closed[1]]
+        keep = np.zeros(len(groups), bool)
+        for k in sides[0]:
+            lost = np.bitwise_count(maps[k] & ~maps[sides[1]]).sum(axis=1, dtype=np.int64)
+            near = (100 + percent) * (sizes[k] - lost) >= percent * (sizes[k] + sizes[sides[1]])
+            near &= sides[1] != k
+            keep[k] |= near.any()
+            keep[sides[1][near]] = True
+        if keep.any():
+            yield from rows.select(["one", "other", "group", "set"]).filter(pa.array(keep)).combine_chunks().to_batches()
+
+
+def marked(ids: DataFrame) -> bytes:
+    """A bitmap of ``MARKS`` bits in which the hash of every id is set."""
+    place = F.pmod(F.xxhash64(ids[0]), F.lit(MARKS)) + 1  # these functions count from one
+    rows = ids.select(place.alias("place")).groupBy(F.expr("bitmap_bucket_number(place)").alias("bucket")).agg(F.expr("bitmap_construct_agg(bitmap_bit_position(place))").alias("bits"))
+    held = bytearray(MARKS // 8 + 8192)
+    for row in rows.collect():  # MARKS / 32768 rows of 4 KB
+        held[(row["bucket"] - 1) * 4096 : row["bucket"] * 4096] = row["bits"]
+    return bytes(held)
+
+
 def sketches(docs: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
-    """Per text: number of shingles, a 128-bit digest of their set, and the first shingles in order."""
+    """Per text: number of shingles, a 128-bit digest and a bitmap of their set, and its first shingles in order."""
     frequent = frequent_shingles(docs, text, width)
     by_hash = np.argsort(frequent)
     shared = docs.sparkSession.sparkContext.broadcast((frequent[by_hash], by_hash))
@@ -74,13 +130,14 @@ def sketches(docs: DataFrame, key: str, text: str, width: int, percent: int) ->
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, place = shared.value
         for batch in batches:
-            sizes, left, right, first = [], [], [], []
+            sizes, left, right, first, bits = [], [], [], [], []
             for value in texts_of(batch.column(1)):
                 grams = shingles(value, width)
                 n = len(grams)
                 sizes.append(n)
                 left.append(int(grams.sum(dtype=np.uint64).view(np.int64)))
                 right.append(int(mixed(grams ^ BASE).sum(dtype=np.uint64).view(np.int64)))
+                bits.append(bitmap(grams).tobytes())
                 if len(known) and n:
                     at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
                     often = known[at] == grams
@@ -90,30 +147,41 @@ def sketches(docs: DataFrame, key: str, text: str, width: int, percent: int) ->
             offsets = np.append(0, np.cumsum([len(x) for x in first])).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(first) if first else np.empty(0, np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(left, pa.int64()), pa.array(right, pa.int64()), lists],
-                ["doc", "n", "left", "right", "first"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(left, pa.int64()), pa.array(right, pa.int64()), lists, pa.array(bits, pa.binary())],
+                ["doc", "n", "left", "right", "first", "bits"],
             )
 
-    return docs.select(F.col(key).cast("long"), text).mapInArrow(sketch, "doc bigint, n bigint, left bigint, right bigint, first array<bigint>")
+    schema = "doc bigint, n bigint, left bigint, right bigint, first array<bigint>, bits binary"
+    return docs.select(F.col(key).cast("long"), text).mapInArrow(sketch, schema)
 
 
-def candidate_groups(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+def candidate_groups(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Groups of the sets that share a first shingle, and the pairs of groups to open.
 
-    Returns (set, group) and (pair, one, other).
+    Returns (set, group) and (one, other). The sets of a group are of similar size. Two sets
+    of a and b shingles must have percent / (100 + percent) * (a + b) in common to be
+    linked. What they can have in common is bounded by the first shingles that both groups
+    hold, and what follows the first shingles in the larger set.
     """
-    tokens = sets.select("set", "n", F.posexplode("first").alias("pos", "token"))
+    tokens = sets.select("set", "n", F.explode("first").alias("token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1")
     cells = stored(tokens.join(shared, "token"), "shared-shingles")
-    named = cells.groupBy("set").agg(F.min(F.struct((F.col("sets") < COMMON).alias("rare"), "pos", "token")).alias("k")).select("set", F.col("k.token").alias("name"))
+    named = cells.groupBy("set", "n").agg(F.min(F.struct((F.col("sets") < COMMON).alias("rare"), "token")).alias("k"))
+    named = named.select("set", "n", F.xxhash64("k.token", F.floor(F.log("n") * 8)).alias("name"))
     sizes = named.groupBy("name").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
-    groups = stored(named.join(sizes, "name").select("set", F.xxhash64("name", F.pmod(F.xxhash64("set"), "parts")).alias("group")), "text-groups")
+    groups = stored(named.join(sizes, "name").select("set", "n", F.xxhash64("name", F.pmod(F.xxhash64("set"), "parts")).alias("group")), "text-groups")
 
-    matrix = cells.join(groups, "set").groupBy("token", "group").agg(
-        F.max(F.col("n") - F.col("pos")).alias("rest"), F.min("n").alias("least"), F.count("*").alias("members")
+    ranges = groups.groupBy("group").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.count("*").alias("members"))
+    matrix = stored(cells.select("set", "token").join(groups, "set").select("token", "group").distinct().join(ranges, "group"), "shingle-groups")
+    one, other = (matrix.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("group", "low", "high", "members"))) for side in "ab")
+    met = one.join(other, "token").where(
+        f"(group_a < group_b or group_a = group_b and members_a > 1) and 100 * high_a >= {percent} * low_b and 100 * high_b >= {percent} * low_a"
+    )
+    pairs = met.groupBy(F.col("group_a").alias("one"), F.col("group_b").alias("other")).agg(
+        F.count("*").alias("common"), F.first(F.col("low_a") + F.col("low_b")).alias("low"), F.first(F.greatest("high_a", "high_b")).alias("high")
     )
-    one, other = (matrix.select("token", *(F.col(c).alias(f"{c}_{side}") for c in matrix.columns[1:])) for side in "ab")
-    return groups, one.join(other, "token").where("group_a < group_b or group_a = group_b and members_a > 1")
+    most = f"common + ceil({percent} * high / 100) - 1"
+    return groups, stored(pairs.where(f"{100 + percent} * ({most}) >= {percent} * low").select("one", "other"), "group-pairs")
 
 
 def local_links(one: list[np.ndarray], other: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -171,20 +239,25 @@ def link_similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text",
     found = stored(sketches(docs, key, text, width, percent), "text-sketches")
     equal = found.where("n > 0").groupBy("left", "right").agg(F.min("doc").alias("set"))
     sets = found.join(equal.select(F.col("set").alias("doc")), "doc", "left_semi").select(F.col("doc").alias("set"), "n", "first")
-    groups, meetings = candidate_groups(sets)
-    # the first shingle that two sets share leaves each only the rest of its own to share
-    near = meetings.where(f"least(rest_a, rest_b) * {100 + percent} >= {percent} * (least_a + least_b)")
-    pairs = near.select(F.col("group_a").alias("one"), F.col("group_b").alias("other")).distinct()
+    groups, pairs = candidate_groups(sets, percent)
+    sides = pairs.select("one", "other", F.explode(F.array_distinct(F.array("one", "other"))).alias("group"))
+    maps = groups.join(found.select(F.col("doc").alias("set"), "bits"), "set")
+    met = sides.join(maps, "group").select("one", "other", "group", "set", "n", "bits").repartition("one", "other").sortWithinPartitions("one", "other")
+    opened = stored(met.mapInArrow(lambda rows: open_groups(rows, percent), "one bigint, other bigint, group bigint, set bigint"), "open-groups")
+
+    marks = docs.sparkSession.sparkContext.broadcast(marked(opened.select("set")))
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.frombuffer(marks.value, np.uint8)
         for batch in batches:
-            grams = [shingles(value, width).tobytes() for value in texts_of(batch.column(2))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(grams, pa.binary())], ["set", "group", "grams"])
+            place = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array(bits[place // 8] >> (place % 8).astype(np.uint8) & 1 == 1))
+            grams = [shingles(value, width).tobytes() for value in texts_of(batch.column(1))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(grams, pa.binary())], ["set", "grams"])
 
-    texts = docs.select(F.col(key).cast("long").alias("set"), F.col(text).alias("text"))
-    whole = texts.join(groups, "set").select("set", "group", "text").mapInArrow(tokens, "set bigint, group bigint, grams binary")
-    sides = pairs.select("one", "other", F.explode(F.array_distinct(F.array("one", "other"))).alias("group"))
-    opened = sides.join(whole, "group").select("one", "other", "group", "set", "grams")
+    texts = docs.select(F.col(key).cast("long").alias("set"), F.col(text).alias("text")).where("set is not null")
+    whole = texts.select("set", "text", F.pmod(F.xxhash64("set"), F.lit(MARKS))).mapInArrow(tokens, "set bigint, grams binary")
+    dealt = opened.join(whole, "set").select("one", "other", "group", "set", "grams")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (one, other), rows in runs(batches, 2):
@@ -198,7 +271,7 @@ def link_similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(names[list(side)]) for side in zip(*found)], ["a", "b"])
 
-    links = opened.repartition("one", "other").sortWithinPartitions("one", "other").mapInArrow(compare, "a bigint, b bigint")
+    links = dealt.repartition("one", "other").sortWithinPartitions("one", "other").mapInArrow(compare, "a bigint, b bigint")
     joined = components(links).select(F.col("node").alias("set"), "component")
     named = equal.join(joined, "set", "left").select("left", "right", F.coalesce("component", "set").alias("component"))
     members = found.select("doc", "n", F.when(F.col("n") > 0, F.col("left")).alias("left"), "right")
