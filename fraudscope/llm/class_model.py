@@ -17,7 +17,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ from fraudscope.llm.components import stored
 from fraudscope.llm.hashing import run_hashes
 
 END = np.uint64(0)  # the token after each text's last word; no word's hash is taken to be 0
-VOCABULARY = 1 << 20
+VOCABULARY = 1 << 17
 CLUSTERED = 1000  # words whose classes are found by exchange
 CLASSES = 64
 CHUNK = 1 << 21  # tokens counted at a time
@@ -90,9 +89,9 @@ def pair_counts(texts: DataFrame, known: np.ndarray, unit: np.ndarray) -> np.nda
         pairs = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total[pairs])], ["pair", "n"])
 
-    rows = texts.mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()  # width ** 2 at most
+    rows = texts.mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()  # width ** 2 at most
     out = np.zeros(width * width)
-    out[rows["pair"].to_numpy(np.int64)] = rows["n"]
+    out[rows["pair"].to_numpy()] = rows["n"].to_numpy()
     return out.reshape(width, width)
 
 
@@ -147,12 +146,12 @@ class ClassModel:
     distinct: int
 
 
-def fit(texts: DataFrame, counts: DataFrame) -> ClassModel:
+def fit(texts: DataFrame, counts: DataFrame, vocabulary: int = VOCABULARY) -> ClassModel:
     """Fit the model to a text column and its word counts."""
     size = counts.agg(F.sum("n"), F.count("*")).first()
     total, distinct = size[0] or 0, size[1]
-    top: pd.DataFrame = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).toPandas()
-    words, n = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
+    top = counts.orderBy(F.desc("n"), "word").limit(vocabulary).toArrow()
+    words, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
     rank = np.arange(len(words))
     clustered = np.minimum(len(words), CLUSTERED)
     # after the clustered words come the end token, classes by frequency, and the open class
@@ -176,7 +175,7 @@ def fit(texts: DataFrame, counts: DataFrame) -> ClassModel:
     return ClassModel(known, np.append(n, 0), word_class, np.log10(table / table.sum(axis=1, keepdims=True)), emit, total, distinct)
 
 
-def score_texts(docs: DataFrame, train: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, train: DataFrame, key: str = "doc_id", text: str = "text", vocabulary: int = VOCABULARY) -> DataFrame:
     """Per text of ``docs``: n_tokens, n_known, train_tokens, base_score and score.
 
     ``score`` is the model's log10 probability of the whole text, its end included;
@@ -184,7 +183,7 @@ def score_texts(docs: DataFrame, train: DataFrame, key: str = "doc_id", text: st
     is the end token alone. The model learns from the texts of ``train``.
     """
     counts = stored(word_counts(train.select(text)), "word-counts")
-    model = fit(train.select(text), counts)
+    model = fit(train.select(text), counts, vocabulary)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     whole = np.log10(model.total + model.distinct + 1)
 

@@ -33,7 +33,7 @@ from fraudscope.llm.hashing import BASE, mixed, shingles
 GROUP = 256  # sets
 CHUNK = 1 << 21  # shingles counted at a time
 OFTEN = 8  # occurrences in a chunk that make a shingle frequent
-FREQUENT = 1 << 20  # frequent shingles kept at most; they are broadcast with 16 bytes each
+FREQUENT = 1 << 17  # frequent shingles kept at most; they are broadcast with 16 bytes each
 MARKS = 1 << 26  # bits that tell the sets to open, 8 MB; more sets than bits only cost time
 COMMON = 8  # sets that share a shingle before it names a group
 
@@ -62,8 +62,8 @@ def frequent_shingles(docs: DataFrame, text: str, width: int) -> np.ndarray:
             yield often()
 
     counted = docs.select(text).mapInArrow(count, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas()
-    return top["shingle"].to_numpy(np.int64)[::-1].view(np.uint64)
+    top = counted.orderBy(F.desc("n"), "shingle").limit(FREQUENT).toArrow()
+    return np.ascontiguousarray(top["shingle"].to_numpy()[::-1]).view(np.uint64)
 
 
 def bitmap(grams: np.ndarray) -> np.ndarray:

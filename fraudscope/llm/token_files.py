@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,14 +29,17 @@ from tokenizers import Tokenizer
 
 from fraudscope.llm import elias_fano
 from fraudscope.llm.columns import Memo, texts_of
+from fraudscope.llm.subwords import byte_symbols
 from fraudscope.session import work_dir
 
 MAGIC = b"TOKENID1"
+# how byte-level models of this kind part a text into words before they merge bytes
+WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 LOST_SPACE = re.compile(r"\s (?!\S)")
 
 
 class PieceEncoder:
-    """A ``tokenizers`` byte-level model that encodes each distinct piece of text once.
+    """A ``tokenizers`` byte-level model that encodes each distinct word once.
 
     Such a model joins one space to the word after it and never merges across words, so a
     text can be cut before every single space. Texts with runs of white space around a
@@ -48,12 +52,18 @@ class PieceEncoder:
         self.model.no_padding()
         self.dtype = np.dtype("<u2" if max(self.model.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
         self.special = [token.content for token in self.model.get_added_tokens_decoder().values()]
-        self.pieces = Memo(self._ids)
+        self.merges, self.symbols = self.model.model, byte_symbols()
+        self.pieces = Memo(lambda piece: b"".join([self.words[word] for word in WORDS.findall(piece)]))
+        self.words = Memo(self._word, 400_000)
         self.end = np.array([end_id], self.dtype).tobytes()
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.model.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
+    def _word(self, word: str) -> bytes:
+        symbols = "".join([self.symbols[byte] for byte in word.encode()])
+        return np.array([token.id for token in self.merges.tokenize(symbols)], self.dtype).tobytes()
+
     def encode(self, text: str) -> bytes:
         if LOST_SPACE.search(text) or any(token in text for token in self.special):
             return self._ids(text) + self.end
