@@ -47,6 +47,16 @@ def runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[tuple[i
         yield now, pa.Table.from_batches(held)
 
 
+_built: dict[str, object] = {}
+
+
+def built_once(shared, build):
+    """What ``build`` makes of a broadcast value, kept by the worker process for its next batches."""
+    if _built.get("from") is not shared:
+        _built.update({"from": shared, "value": build(shared.value)})
+    return _built["value"]
+
+
 class Memo(dict):
     """Remembers what ``make`` returns for the keys seen last, ``limit`` to twice as many.
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from fraudscope.llm.columns import texts_of
+from fraudscope.llm.columns import built_once, texts_of
 
 WORD_BYTES = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 # every byte to itself if it belongs to a word, A-Z to a-z, and all others to a space
@@ -63,13 +63,14 @@ class Scanner:
             # each byte is one character here, so that positions are positions in the bytes
             key = f" {pattern} ".encode().decode("latin-1")
             self.automaton.add_word(key, (len(key), pattern.count(" ") + 1, items))
-        self.automaton.make_automaton()
+        if by_pattern:
+            self.automaton.make_automaton()
 
     def scan(self, text: str) -> dict:
         words = normal_words(text)
         line = b" " + b" ".join(words) + b" "
         starts, ranges, items = None, [], set()
-        for end, (length, n, found) in self.automaton.iter(line.decode("latin-1")):
+        for end, (length, n, found) in self.automaton.iter(line.decode("latin-1")) if len(self.automaton) else ():
             if starts is None:
                 starts = np.flatnonzero(np.frombuffer(line, np.uint8) == 0x20)
             first = int(np.searchsorted(starts, end - length + 1))
@@ -81,16 +82,6 @@ class Scanner:
         return {"n_words": len(words), "ranges": [{"start": a, "end": b} for a, b in ranges], "items": sorted(items)}
 
 
-_scanners: dict[int, Scanner] = {}
-
-
-def _scanner(shared) -> Scanner:
-    if id(shared) not in _scanners:
-        _scanners.clear()
-        _scanners[id(shared)] = Scanner(shared.value)
-    return _scanners[id(shared)]
-
-
 def merged(ranges):
     """Word ranges in order, those that overlap or touch as one."""
     join = lambda done, r: F.when(
@@ -140,7 +131,7 @@ def find_contamination(
 def _scan(shared):
     @F.arrow_udf(HITS)
     def scan(texts: pa.Array) -> pa.Array:
-        scanner = _scanner(shared)
+        scanner = built_once(shared, Scanner)
         span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         kind = pa.struct([("n_words", pa.int64()), ("ranges", span), ("items", pa.list_(pa.string()))])
         return pa.array([scanner.scan(text) for text in texts_of(texts)], kind)

@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from fraudscope.llm.columns import Memo, texts_of
+from fraudscope.llm.columns import Memo, built_once, texts_of
 
 WORD_END = "</w>"
 SHORT = 64  # symbols; longer fragments are merged with a heap, in n log n steps
@@ -149,16 +149,6 @@ def id_lists(encoded: list[bytes], dtype=np.int32) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(encoded), dtype)))
 
 
-_codecs: dict[int, SubwordCodec] = {}  # one per worker process and broadcast file
-
-
-def _codec(shared) -> SubwordCodec:
-    if id(shared) not in _codecs:
-        _codecs.clear()
-        _codecs[id(shared)] = SubwordCodec(shared.value)
-    return _codecs[id(shared)]
-
-
 class Subwords:
     """Encoding and decoding as column functions.
 
@@ -176,7 +166,7 @@ class Subwords:
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            codec = _codec(shared)
+            codec = built_once(shared, SubwordCodec)
             return id_lists([codec.encode(text) for text in texts_of(texts)])
 
         return encode(text)
@@ -186,6 +176,6 @@ class Subwords:
 
         @F.arrow_udf("string")
         def decode(ids: pa.Array) -> pa.Array:
-            return _codec(shared).decode(ids)
+            return built_once(shared, SubwordCodec).decode(ids)
 
         return decode(ids)
