@@ -15,8 +15,8 @@ WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturd
 # Text put in place of a missing category before coding it.
 UNKNOWN = "Unknown"
 
-_TIMESTAMP_TEXT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-_MONTH_YEAR_TEXT = r"^(0?[1-9]|1[0-2])/(\d{4})$"
+_TIMESTAMP_TEXT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
+_MONTH_YEAR_TEXT = r"^(0?[1-9]|1[0-2])/(\d{4})\z"
 
 
 def _col(c: str | Column) -> Column:

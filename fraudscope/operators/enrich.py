@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fraudscope.functions import UNKNOWN
 from fraudscope.operators.cleaning import TRANSACTION_COLUMNS, distinct_transactions
-from fraudscope.operators.joins import BROADCAST_MAX_ROWS, join_dimension
+from fraudscope.operators.joins import join_dimension
 
 USER_COLUMNS = (
     "current_age",
@@ -83,14 +83,14 @@ def prefix_cards(cards: DataFrame) -> DataFrame:
     )
 
 
-def describe_mcc(tx: DataFrame, mcc_lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def describe_mcc(tx: DataFrame, mcc_lookup: DataFrame) -> DataFrame:
     """Adds mcc_description: the text whose code text equals the mcc as text, else 'Unknown'.
 
     ``mcc_lookup`` holds the raw (mcc text, description) pairs with unique codes.
     """
     lookup = mcc_lookup.select(F.col("mcc").alias("_mcc_text"), F.col("description").alias("mcc_description"))
     keyed = tx.withColumn("_mcc_text", F.col("mcc").cast("string"))
-    joined = join_dimension(keyed, lookup, "_mcc_text", "left", max_rows)
+    joined = join_dimension(keyed, lookup, "_mcc_text", "left")
     return joined.drop("_mcc_text").withColumn(
         "mcc_description", F.coalesce(F.col("mcc_description"), F.lit(UNKNOWN))
     )
@@ -102,7 +102,6 @@ def enrich(
     users: DataFrame,
     cards: DataFrame,
     mcc_lookup: DataFrame,
-    max_rows: int = BROADCAST_MAX_ROWS,
     salt_buckets: int = 0,
     deduplicate: bool = True,
 ) -> DataFrame:
@@ -112,11 +111,11 @@ def enrich(
     A missing user or card leaves its columns null; null keys never match. Texts stay raw.
     """
     labelled = attach_labels(tx, labels, deduplicate)
-    with_mcc = describe_mcc(labelled, mcc_lookup, max_rows)
+    with_mcc = describe_mcc(labelled, mcc_lookup)
     with_users = join_dimension(
-        with_mcc, prefix_users(users), "client_id", "left", max_rows, salt_buckets, salt_key="id"
+        with_mcc, prefix_users(users), "client_id", "left", salt_buckets, salt_key="id"
     )
     with_cards = join_dimension(
-        with_users, prefix_cards(cards), "card_id", "left", max_rows, salt_buckets, salt_key="id"
+        with_users, prefix_cards(cards), "card_id", "left", salt_buckets, salt_key="id"
     )
     return with_cards.select(*ENRICHED_COLUMNS)

@@ -21,7 +21,6 @@ from fraudscope.functions import (
     weekday_monday0,
     zip_or_zero,
 )
-from fraudscope.operators.joins import fits_broadcast
 from fraudscope.operators.ordering import exact_quantiles, ordered_positions
 
 # Categorical columns of the current preset, coded 0..k-1 in binary order.
@@ -124,7 +123,7 @@ def apply_codebook(df: DataFrame, codebook: DataFrame, cols: list[str] | tuple[s
         codes = codebook.where(F.col("column") == c).select(
             F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}")
         )
-        side = F.broadcast(codes) if fits_broadcast(codes) else codes
+        side = codes
         out = out.withColumn(f"_v_{c}", fill_unknown(c)).join(side, f"_v_{c}", "left")
         out = out.withColumn(c, F.coalesce(F.col(f"_code_{c}"), F.lit(int(sizes.get(c, 0)))).cast("int")).drop(
             f"_v_{c}", f"_code_{c}"

@@ -1,10 +1,10 @@
-"""Dimension joins with a checked broadcast and a skew-safe fallback.
+"""Dimension joins.
 
-Users, cards and merchant categories are dimensions of the transaction fact table. A
-dimension is broadcast only after a bounded count proves it small; otherwise the join
-shuffles both sides, adaptive execution splits skewed partitions (one fleet account
-can own a large share of all payments), and ``salt_buckets`` can spread hot keys
-explicitly.
+Users, cards and merchant categories are dimensions of the transaction fact table. Spark
+chooses the join: it broadcasts a dimension whose estimated or measured size is within
+``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles both sides, where adaptive
+execution splits skewed partitions (one fleet account can own a large share of all payments).
+``salt_buckets`` can spread hot keys explicitly.
 """
 
 from __future__ import annotations
@@ -12,34 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast to every task.
-BROADCAST_MAX_ROWS = 500_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1 rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
 
 def join_dimension(
     fact: DataFrame,
     dim: DataFrame,
     on: str | list[str] | F.Column,
     how: str = "left",
-    max_rows: int = BROADCAST_MAX_ROWS,
     salt_buckets: int = 0,
     salt_key: str | None = None,
 ) -> DataFrame:
     """Join a fact table to a dimension.
 
-    The dimension is broadcast when a bounded count shows at most ``max_rows`` rows.
-    Otherwise, with ``salt_buckets`` > 1 and an equi-join column ``on``, each fact row
-    gets a salt from ``salt_key`` (a column unique per fact row) and the dimension is
-    replicated once per salt, so a hot key is spread over that many tasks. Without
-    salting the shuffle join relies on adaptive skew splitting.
+    With ``salt_buckets`` > 1 and an equi-join column ``on``, each fact row gets a salt from
+    ``salt_key`` (a column unique per fact row) and the dimension is replicated once per
+    salt, so a hot key is spread over that many tasks.
     """
-    if fits_broadcast(dim, max_rows):
-        return fact.join(F.broadcast(dim), on, how)
     if salt_buckets > 1 and isinstance(on, str) and salt_key is not None:
         salted_fact = fact.withColumn("_salt", F.pmod(F.xxhash64(salt_key), F.lit(salt_buckets)))
         salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).cast("long"))

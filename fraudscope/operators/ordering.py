@@ -27,13 +27,12 @@ from pyspark.sql import functions as F
 
 from fraudscope.session import checkpoint_root
 
-# Target rows per range partition, and a cap on the partition count.
+# Target rows per range partition.
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 100_000
 
 
 def bucket_count(n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
-    return max(1, min(MAX_BUCKETS, math.ceil(n_rows / max(1, rows_per_bucket))))
+    return max(1, math.ceil(n_rows / max(1, rows_per_bucket)))
 
 
 def ordered_positions(

@@ -160,16 +160,16 @@ def column_profile(
                     F.struct(
                         F.lit(c).alias("column"),
                         (F.lit(None).cast("string") if c in masked else F.col(c).cast("string")).alias("example"),
-                        F.lit(i).alias("_pos"),
-                        F.lit(dtypes[c]).alias("dtype"),
                     )
-                    for i, c in enumerate(cols)
+                    for c in cols
                 ]
             )
         )
     )
+    # The columns come from the schema, so an empty table has a row for each of them too.
+    listed = df.sparkSession.createDataFrame([(c, dtypes[c], i) for i, c in enumerate(cols)], "column string, dtype string, _pos int")
     return (
-        example.join(distinct, "column", "left")
+        listed.join(example, "column", "left").join(distinct, "column", "left")
         .select("column", "dtype", F.coalesce("n_unique", F.lit(0)).cast("long").alias("n_unique"), "example", "_pos")
         .orderBy("_pos")
         .drop("_pos")
@@ -444,6 +444,14 @@ def class_histograms(df: DataFrame, cols: list[str], label: str = "is_fraud", bi
     placed = stacked.join(F.broadcast(ranges), ["column", "label"])
     raw_bin = F.floor((F.col("v") - F.col("lo0")) / F.col("width")).cast("int") + 1
     placed = placed.withColumn("bin", F.least(F.greatest(raw_bin, F.lit(1)), F.lit(bins)))
+    # Guard floating error next to an edge: the edge values themselves decide.
+    edge = lambda k: F.col("lo0") + k * F.col("width")
+    placed = placed.withColumn(
+        "bin",
+        F.when((F.col("bin") > 1) & (F.col("v") < edge(F.col("bin") - 1)), F.col("bin") - 1)
+        .when((F.col("bin") < bins) & (F.col("v") >= edge(F.col("bin"))), F.col("bin") + 1)
+        .otherwise(F.col("bin")),
+    )
     counts = placed.groupBy("column", "label", "bin").agg(F.count(F.lit(1)).alias("n"))
     grid = ranges.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
     out = grid.join(counts, ["column", "label", "bin"], "left").select(
