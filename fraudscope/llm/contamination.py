@@ -23,7 +23,7 @@ from pyspark.sql.types import StringType
 
 from fraudscope.llm.columns import built_once, texts_of
 
-WORD_BYTES = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+WORD = re.compile(rb"[^ ]+")
 # every byte to itself if it belongs to a word, A-Z to a-z, and all others to a space
 FOLD = bytes(
     b + 32 if 0x41 <= b <= 0x5A else b if b >= 0x80 or 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A else 0x20
@@ -146,7 +146,7 @@ def without_words(texts: pa.Array, ranges: pa.Array) -> pa.Array:
     for text, cuts in zip(texts.to_pylist(), ranges.to_pylist()):
         if text is not None and cuts:
             raw = text.encode("utf-8", "replace")
-            spans = [m.span() for m in WORD_BYTES.finditer(raw)]
+            spans = [m.span() for m in WORD.finditer(raw.translate(FOLD))]
             parts, at = [], 0
             for cut in cuts:
                 parts.append(raw[at : spans[cut["start"]][0]])

@@ -53,8 +53,8 @@ class PieceEncoder:
         self.dtype = np.dtype("<u2" if max(self.model.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
         self.special = [token.content for token in self.model.get_added_tokens_decoder().values()]
         self.merges, self.symbols = self.model.model, byte_symbols()
-        self.pieces = Memo(lambda piece: b"".join([self.words[word] for word in WORDS.findall(piece)]))
-        self.words = Memo(self._word, 400_000)
+        self.pieces = Memo(lambda piece: b"".join([self.words[word] for word in WORDS.findall(piece)]), 400_000)
+        self.words = Memo(self._word, 600_000)
         self.end = np.array([end_id], self.dtype).tobytes()
 
     def _ids(self, text: str) -> bytes:
