@@ -44,6 +44,7 @@ from fraudscope.plans import preparation, tables
 from fraudscope.plans.reporting import log_report
 from fraudscope.session import work_dir
 from fraudscope.sources import write_report
+from fraudscope.sources.releases import current_release, release
 
 TEMPORAL_MODELS = (LOGISTIC_TEMPORAL, FOREST_TEMPORAL, BOOSTED_TEMPORAL)
 STRATIFIED_MODELS = (FOREST_STRATIFIED, LOGISTIC_STRATIFIED)
@@ -65,19 +66,19 @@ def temporal_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 
 def run_temporal_model(
-    spec: ModelSpec, blocks: DataFrame, test: DataFrame, folder: str
+    spec: ModelSpec, blocks: DataFrame, test: DataFrame, data_dir: str, folder: str
 ) -> tuple[DataFrame, DataFrame, FittedModel]:
     """Cross-validate, fit on all train rows, save the model and score the test rows."""
     cv = cross_validate_over_time(spec, blocks, feat.TEMPORAL_FEATURES, preparation.FOLDS)
     model = fit_model(spec, blocks.drop("block"), feat.TEMPORAL_FEATURES)
-    model.save(f"{folder}/models/{spec.name}")
+    save_temporal_model(model, data_dir, folder)
     return model.transform(test), cv, model
 
 
 def _temporal_model_job(spec: ModelSpec):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         blocks, test, folder = temporal_parts(spark, data_dir)
-        scored, cv, _ = run_temporal_model(spec, blocks, test, folder)
+        scored, cv, _ = run_temporal_model(spec, blocks, test, data_dir, folder)
         log_report(f"{spec.name} cross-validation", cv)
         return scored
 
@@ -127,7 +128,7 @@ def temporal_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     log_report("fold summary", splits.fold_summary(blocks, preparation.FOLDS))
     rows = []
     for run, spec in enumerate(TEMPORAL_MODELS, start=1):
-        scored, cv, _ = run_temporal_model(spec, blocks, test, folder)
+        scored, cv, _ = run_temporal_model(spec, blocks, test, data_dir, folder)
         scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
         log_report(f"{spec.name} cross-validation", cv)
         log_report(f"{spec.name} confusion counts", confusion_counts(scored))
@@ -148,46 +149,38 @@ def temporal_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- scoring with a saved model ----------------------------------------------------
 
 
-# Folders of models this process saved, by (working root, data folder, model name).
-_SAVED_MODELS: dict[tuple[str, str, str], str] = {}
-
-
 def saved_temporal_model(spark: SparkSession, data_dir: str, spec: ModelSpec = LOGISTIC_TEMPORAL) -> str:
-    """Folder holding a model and its preparation fitted on the train rows of ``data_dir``.
+    """Folder of the newest saved model of this kind for ``data_dir``, with its preparation.
 
-    The first call for a data folder fits and saves into a new folder; later calls in the
-    same process return that folder, so scoring jobs reuse one fit and never refit.
+    Any earlier job or session may have saved it. Only where none has, one is fitted on the
+    train rows and saved first.
     """
-    key = (work_dir(spark), data_dir.rstrip("/"), spec.name)
-    if key in _SAVED_MODELS:
-        return _SAVED_MODELS[key]
-    folder = work_dir(spark, "saved", spec.name, fresh=True)
-    enriched = tables.enriched(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    prep = feat.fit_temporal(enriched)
-    prep.save(f"{folder}/preparation")
-    prep = feat.Preparation.load(spark, f"{folder}/preparation")
-    prepared = feat.apply_temporal(enriched, prep)
-    train = splits.time_split(prepared, preparation.CUTOFF_YEAR).where(F.col("split") == "train")
-    model = fit_model(spec, train, feat.TEMPORAL_FEATURES)
-    model.save(f"{folder}/model")
-    enriched.unpersist()
-    _SAVED_MODELS[key] = folder
+    folder = current_release(spark, spec.name, data_dir)
+    if folder is None:
+        prepared, _, folder = preparation.temporal_features(spark, data_dir)
+        train = splits.time_split(prepared, preparation.CUTOFF_YEAR).where(F.col("split") == "train")
+        save_temporal_model(fit_model(spec, train, feat.TEMPORAL_FEATURES), data_dir, folder)
     return folder
 
 
-def score_with_saved(enriched: DataFrame, folder: str) -> DataFrame:
+def save_temporal_model(model: FittedModel, data_dir: str, folder: str) -> None:
+    """Save a model beside the preparation it was fitted with and release it for scoring."""
+    model.save(f"{folder}/models/{model.spec.name}")
+    release(model.stats.sparkSession, model.spec.name, data_dir, folder)
+
+
+def score_with_saved(enriched: DataFrame, folder: str, spec: ModelSpec = LOGISTIC_TEMPORAL) -> DataFrame:
     """Prepare rows with the saved codes and medians and score them with the saved model."""
     spark = enriched.sparkSession
     prep = feat.Preparation.load(spark, f"{folder}/preparation")
-    model = FittedModel.load(spark, f"{folder}/model")
-    prepared = feat.apply_temporal(enriched, prep)
-    return model.transform(prepared)
+    model = FittedModel.load(spark, f"{folder}/models/{spec.name}")
+    return model.transform(feat.apply_temporal(enriched, prep))
 
 
-def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_transactions(spark: SparkSession, data_dir: str, spec: ModelSpec = LOGISTIC_TEMPORAL) -> DataFrame:
     """Scores of all labelled transactions from the saved model and preparation, written out."""
-    folder = saved_temporal_model(spark, data_dir)
-    scored = score_with_saved(tables.enriched(spark, data_dir), folder)
+    folder = saved_temporal_model(spark, data_dir, spec)
+    scored = score_with_saved(tables.enriched(spark, data_dir), folder, spec)
     path = work_dir(spark, "scores", fresh=True)
     scored.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -25,6 +25,7 @@ from fraudscope.plans.sql_fragments import (
 )
 from fraudscope.session import work_dir
 from fraudscope.sources import write_table
+from fraudscope.sources.releases import release
 
 CUTOFF_YEAR = 2018
 FOLDS = 5
@@ -44,6 +45,7 @@ def temporal_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, fe
     prepared = feat.apply_temporal(enriched, prep)
     path = f"{folder}/features"
     write_table(prepared, path)
+    release(spark, "temporal_features", data_dir, path)
     enriched.unpersist()
     return spark.read.parquet(path), prep, folder
 
@@ -64,7 +66,10 @@ def archive_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, fea
 
 
 def prepare_temporal_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 27 model features of the current preset with id, ts and is_fraud."""
+    """The 27 model features of the current preset with id, ts and is_fraud.
+
+    The written table becomes the current release of ``temporal_features``.
+    """
     prepared, _, _ = temporal_features(spark, data_dir)
     log_line("features in order: %s", ", ".join(feat.TEMPORAL_FEATURES))
     log_report("missing counts of the prepared table", profiling.missing_counts(prepared))

@@ -64,10 +64,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     """A folder under the shared checkpoint folder for outputs of a job.
 
-    With ``fresh`` the path gets a unique suffix, so concurrent or repeated runs never
-    overwrite each other's files.
+    Sessions with the same ``spark.checkpoint.dir`` get the same folder, so one can load what
+    another saved. With ``fresh`` the path gets a unique suffix, so concurrent or repeated
+    runs never overwrite each other's files.
     """
-    root = checkpoint_root(spark).rstrip("/")
+    root = (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")
     path = "/".join([root, "fraudscope", *parts])
     if fresh:
         path = f"{path}-{uuid.uuid4().hex[:12]}"
