@@ -127,7 +127,9 @@ def exact_quantiles(
     groups = placed.groupBy(*group_cols, "column").agg(
         F.min(F.col("cum_cnt") - F.col("cnt")).alias("_base"), F.sum("cnt").alias("_n")
     )
-    ranges = placed.join(groups, [*group_cols, "column"]).select(
+    # One row per group and column, like the targets below: a join by shuffle would send all
+    # values of a column to one task.
+    ranges = placed.join(F.broadcast(groups), [*group_cols, "column"]).select(
         *group_cols,
         "column",
         "value",

@@ -51,7 +51,7 @@ def temporal_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, fe
 
 
 def archive_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, feat.Preparation, str]:
-    """Prepared rows of the archive preset, written as text with a header and read back."""
+    """Prepared rows of the archive preset, written and read back, with the fitted state."""
     labelled = tables.labelled(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     prep = feat.fit_archive(labelled)
     folder = work_dir(spark, "archive", fresh=True)
@@ -60,7 +60,6 @@ def archive_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, fea
     prepared = feat.apply_archive(labelled, prep)
     path = f"{folder}/features"
     write_table(prepared, path)
-    write_table(prepared, f"{folder}/features_csv", fmt="csv")
     labelled.unpersist()
     return spark.read.parquet(path), prep, folder
 
@@ -77,8 +76,10 @@ def prepare_temporal_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_archive_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's 13 features with id and is_fraud."""
-    prepared, _, _ = archive_features(spark, data_dir)
+    """The archive's 13 features with id and is_fraud, also written as text with a header."""
+    prepared, _, folder = archive_features(spark, data_dir)
+    write_table(prepared, f"{folder}/features_csv", fmt="csv")
+    release(spark, "archive_features", data_dir, f"{folder}/features_csv")
     log_report("refunds", profiling.refund_summary(prepared.withColumn("amount", F.col("amount"))))
     log_report("missing counts of the archive table", profiling.missing_counts(prepared, only_missing=False))
     return prepared

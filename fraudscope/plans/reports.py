@@ -174,7 +174,7 @@ ENRICH_TRANSACTIONS_SQL = f"WITH {ENRICHED_CTE} SELECT * FROM enriched"
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled transactions per class (both classes always listed)."""
-    return profiling.class_counts(tables.labelled(spark, data_dir))
+    return profiling.class_counts(tables.labelled_ids(spark, data_dir))
 
 
 CLASS_COUNTS_SQL = f"""
@@ -186,7 +186,7 @@ FROM (VALUES (0), (1)) v(label)
 
 def fraud_rate_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall fraud rate with its 95% Wilson interval."""
-    return profiling.fraud_rate_interval(tables.labelled(spark, data_dir))
+    return profiling.fraud_rate_interval(tables.labelled_ids(spark, data_dir))
 
 
 FRAUD_RATE_INTERVAL_SQL = f"""
@@ -268,8 +268,11 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size of the enriched table with its fraud count and rate."""
-    return profiling.dataset_summary(tables.enriched(spark, data_dir), n_cols=len(ENRICHED_COLUMNS))
+    """Size of the enriched table with its fraud count and rate.
+
+    Enrichment adds columns to the labelled transactions but no rows, so ids and labels suffice.
+    """
+    return profiling.dataset_summary(tables.labelled_ids(spark, data_dir), n_cols=len(ENRICHED_COLUMNS))
 
 
 DATASET_SUMMARY_SQL = f"""

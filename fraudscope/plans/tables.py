@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudscope.operators.cleaning import clean_transaction_times
+from fraudscope.operators.cleaning import clean_transaction_times, distinct_transactions
 from fraudscope.operators.enrich import attach_labels, enrich
 from fraudscope.sources import (
     read_cards,
@@ -56,6 +56,12 @@ def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_labels(transactions(spark, data_dir), labels(spark, data_dir))
 
 
+def labelled_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, is_fraud) of the distinct labelled transactions; only ids are read and shuffled."""
+    ids = distinct_transactions(transactions(spark, data_dir), ["id"])
+    return ids.join(labels(spark, data_dir), "id", "inner")
+
+
 def labelled_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled distinct transactions as (id, ts, amount, use_chip, is_fraud), parsed."""
     clean = clean_transaction_times(transactions(spark, data_dir))
