@@ -161,6 +161,25 @@ def test_class_model_counts_words_outside_the_vocabulary_too(spark):
         assert abs(small[k]["base_score"] - large[k]["base_score"]) < 1e-9 and small[k]["n_known"] == large[k]["n_known"]
 
 
+def test_class_model_learns_the_class_of_every_word(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "CLUSTERED", 40)
+    monkeypatch.setattr(class_model, "CLASSES", 4)
+    draw = random.Random(6)
+    # words of two kinds take turns; those of x and y are too rare for the exchange
+    rare = [(f"x{k}", f"y{k}") for k in range(200)] * 3
+    draw.shuffle(rare)
+    often = lambda: f"a{draw.randrange(20)} b{draw.randrange(20)}"
+    texts = [f"{often()} {x} {often().split()[1]} {often()} {often().split()[0]} {y} {often()}" for x, y in rare]
+    turns = " ".join(f"x{k} y{k}" for k in range(20))
+    blocks = " ".join([f"x{k}" for k in range(20)] + [f"y{k}" for k in range(20)])
+    docs = frame(spark, [*texts, turns, blocks, "a1 x1 b1 never1 never2 a1"])
+    for vocabulary in (41, 300):  # the second broadcasts some of the rare words, the first joins nearly all
+        rows = {r["doc_id"]: r for r in class_model.score_texts(docs, docs.where("doc_id < 600"), vocabulary=vocabulary).collect()}
+        assert abs(rows[600]["base_score"] - rows[601]["base_score"]) < 1e-9
+        assert rows[600]["score"] > rows[601]["score"] + 10
+        assert np.isfinite(rows[602]["score"]) and rows[602]["n_known"] == 5
+
+
 def test_quality_tells_junk_from_prose(spark):
     draw = random.Random(4)
     word = lambda: "".join(draw.choices("abcdefghilmnoprstu", k=draw.randrange(2, 9)))
