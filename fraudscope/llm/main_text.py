@@ -29,11 +29,16 @@ from fraudscope.llm.sampling import about
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(head|script|style|noscript|template|textarea|select|button|svg|iframe|object|canvas)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style)\b.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>"""
     r"|<[!?/a-zA-Z][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
+# elements without text of the page; one that is self-closed or has no end tag is taken to be empty
+SKIPPED = {
+    name: re.compile(rf"</{name}\s*>", re.IGNORECASE)
+    for name in "title noscript template textarea select button svg iframe object canvas".split()
+}
 CONTAINERS = frozenset(
     "html body article main section div nav header footer aside form ul ol dl table figure blockquote details dialog".split()
 )
@@ -85,7 +90,8 @@ def blocks_of(page: str) -> list[Block]:
         parts.clear()
         linked = 0
 
-    for m in MARKUP.finditer(page):
+    endless = set()  # skipped elements without an end tag in the rest of the page
+    while m := MARKUP.search(page, at):
         if m.start() > at:
             parts.append(page[at : m.start()])
             linked += (m.start() - at) * (links > 0)
@@ -93,7 +99,14 @@ def blocks_of(page: str) -> list[Block]:
         if not m[3]:
             continue
         name = m[3].lower()
-        if name == "br":
+        if name in SKIPPED:
+            if not m[2] and not m[4].endswith("/") and name not in endless:
+                end = SKIPPED[name].search(page, at)
+                if end:
+                    at = end.end()
+                else:
+                    endless.add(name)
+        elif name == "br":
             parts.append(" ")
         elif name == "a":
             links = 0 if m[2] else 1

@@ -202,6 +202,20 @@ def test_main_text_leaves_out_menus_and_comments(spark):
     assert [r["t"] for r in rows] == ["A & B\nFirst line. More.\nSecond one.", "", ""]
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        "<head><meta charset=utf-8><title>T</title><body>",
+        "<head><title>T</title><style>p {}</style></head><svg class='icon'/>",
+        "<svg><title>Icon</title><path d='M0'/></svg><iframe src='x'>",
+        "<button>Press</button><select><option>One</select><button>",
+    ],
+)
+def test_main_text_goes_on_after_elements_without_text(start):
+    page = f"{start}<article><p>First line.<svg viewBox='0 0 1 1' /><p>Second one.</article><script>let end = 1"
+    assert main_text.main_text(page, {}) == "First line.\nSecond one."
+
+
 def test_cheapest_labels_equal_all_labellings():
     draw = random.Random(9)
     for _ in range(60):
