@@ -9,6 +9,10 @@ A short line amid an article is thus kept, and a chatty one amid a menu is not.
 The classifier is a naive Bayes model of a block's shape. It learns from the pages
 themselves: blocks in elements that name their role (article, nav, footer, ...) are the
 labelled examples, and it carries over to pages that name nothing.
+
+Some pages wrap everything in a form or in an element named for its sidebar. Such a name
+says little about what the element holds: it only adds a cost that the cut can outweigh, and
+an article inside stays content.
 """
 
 from __future__ import annotations
@@ -43,7 +47,8 @@ CONTAINERS = frozenset(
     "html body article main section div nav header footer aside form ul ol dl table figure blockquote details dialog".split()
 )
 BREAKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th pre hr figcaption summary address option legend".split())
-CONTENT, BOILERPLATE = frozenset(("article", "main")), frozenset(("nav", "footer", "aside", "form", "dialog"))
+CONTENT, BOILERPLATE = frozenset(("article", "main")), frozenset(("nav", "footer", "aside", "dialog"))
+STRICT = BOILERPLATE | {"header"}  # elements whose own kind says what they hold, however much it is
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 ROLE = re.compile(
     r"""(?:^|[-_\s"'])(?:ads?|advert\w*|alert|banner|breadcrumbs?|comments?|consent|cookies?|disqus|login|masthead|menu|modal|nav\w*"""
@@ -54,6 +59,7 @@ ROLE = re.compile(
 
 NEXT, SIBLING = 1.0, 1.0  # cost of different labels on neighbours in the page, and in one element
 NAMED_COST = 6.0  # of labelling a block against its element's name; more than its edges can add up to
+WRAPPED_COST = 1.0  # of keeping a block in a page-wide element that is named boilerplate
 
 
 @dataclass
@@ -63,6 +69,7 @@ class Block:
     parent: int
     role: int  # 1 if an element names it content, -1 if boilerplate, 0 if none does
     linked: float  # share of characters inside links
+    wrapped: bool = False  # in a page-wide element that is named boilerplate
     edges: list[tuple[int, float]] = field(default_factory=list)
 
     def shape(self) -> list[str]:
@@ -75,18 +82,58 @@ class Block:
         ]
 
 
+@dataclass
+class Element:
+    name: str
+    parent: int
+    named: bool  # its class, id or role is one of boilerplate, or it is a form
+
+    def role(self, outer: int) -> int:
+        """Role of what the element holds, inside one of the role ``outer``."""
+        if self.named or self.name in BOILERPLATE or self.name == "header" and outer != 1:
+            return -1
+        return 1 if self.name in CONTENT and outer != -1 else outer
+
+
+def set_roles(blocks: list[Block], elements: list[Element]) -> None:
+    """Give each block the role that the elements around it name.
+
+    A named element is page-wide if it holds half of the text that stands nearest to an
+    article or main element, or half of all text where there is none.
+    """
+    nearest = [0] * len(elements)
+    for k, e in enumerate(elements[1:], 1):
+        nearest[k] = 1 if e.name in CONTENT and not e.named else e.role(nearest[e.parent])
+    content, every = [0] * len(elements), [0] * len(elements)
+    for block in blocks:
+        every[block.parent] += len(block.text)
+        content[block.parent] += len(block.text) * (nearest[block.parent] == 1)
+    for k in range(len(elements) - 1, 0, -1):
+        content[elements[k].parent] += content[k]
+        every[elements[k].parent] += every[k]
+    held = content if content[0] else every
+    roles, wrapped = [0] * len(elements), [False] * len(elements)
+    for k, e in enumerate(elements[1:], 1):
+        outer = roles[e.parent]
+        wide = e.named and e.name not in STRICT and 2 * held[k] >= held[0]
+        roles[k] = (1 if e.name in CONTENT and outer != -1 else outer) if wide else e.role(outer)
+        wrapped[k] = wide or wrapped[e.parent]
+    for block in blocks:
+        block.role, block.wrapped = roles[block.parent], wrapped[block.parent]
+
+
 def blocks_of(page: str) -> list[Block]:
     blocks: list[Block] = []
-    stack: list[tuple[str, int, int]] = []  # element, its number, role of what it holds
+    elements = [Element("", 0, False)]
+    stack: list[tuple[str, int]] = []  # element and its number
     parts: list[str] = []
-    tag, links, linked, at, count = "none", 0, 0, 0, 0
+    tag, links, linked, at = "none", 0, 0, 0
 
     def flush() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            _, parent, role = stack[-1] if stack else ("", 0, 0)
-            blocks.append(Block(text, tag, parent, role, min(1.0, linked / len(text))))
+            blocks.append(Block(text, tag, stack[-1][1] if stack else 0, 0, min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
 
@@ -114,18 +161,15 @@ def blocks_of(page: str) -> list[Block]:
             flush()
             tag = "none" if m[2] else name
             if name in CONTAINERS and not m[2]:
-                count += 1
-                role = stack[-1][2] if stack else 0
-                if name in BOILERPLATE or name == "header" and role != 1 or m[4] and any(map(ROLE.search, NAMED.findall(m[4]))) and name != "body":
-                    role = -1
-                elif name in CONTENT and role != -1:
-                    role = 1
-                stack.append((name, count, role))
-            elif name in CONTAINERS and any(name == open_name for open_name, _, _ in stack):
+                named = name == "form" or name != "body" and any(map(ROLE.search, NAMED.findall(m[4])))
+                elements.append(Element(name, stack[-1][1] if stack else 0, named))
+                stack.append((name, len(elements) - 1))
+            elif name in CONTAINERS and any(name == open_name for open_name, _ in stack):
                 while stack.pop()[0] != name:
                     pass
     parts.append(page[at:])
     flush()
+    set_roles(blocks, elements)
     return blocks
 
 
@@ -199,7 +243,8 @@ def _cut(nodes: list[int], scores: list[float], edges: list[list[tuple[int, floa
 def main_text(page: str, weights: dict[str, float]) -> str:
     blocks = blocks_of(page)
     connect(blocks)
-    scores = [b.role * NAMED_COST + sum(weights.get(s, 0.0) for s in b.shape()) * (b.role == 0) for b in blocks]
+    shaped = lambda b: sum(weights.get(s, 0.0) for s in b.shape()) - WRAPPED_COST * b.wrapped
+    scores = [b.role * NAMED_COST if b.role else shaped(b) for b in blocks]
     kept = cheapest_labels(scores, [b.edges for b in blocks])
     return "\n".join(b.text for b, content in zip(blocks, kept) if content)
 

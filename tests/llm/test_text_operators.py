@@ -216,6 +216,18 @@ def test_main_text_goes_on_after_elements_without_text(start):
     assert main_text.main_text(page, {}) == "First line.\nSecond one."
 
 
+@pytest.mark.parametrize("wrapper", ["form", "html class='no-js nav-closed'", "div class='has-sidebar'", "div class='content-sidebar-wrap'"])
+def test_main_text_stays_inside_page_wide_wrappers(wrapper):
+    text = "<p>First line of a text.<p>Second one."
+    rest = "<div class='sidebar'><article>Other news</article></div><div id='comments'><p>Nice post, and a comment longer than the text itself.</div>"
+    page = f"<{wrapper}><nav>Home</nav>%s{rest}</{wrapper.split()[0]}><footer>End</footer>"
+    weights = {"tag p": 3.0}
+    assert main_text.main_text(page % f"<article>{text}</article>", weights) == "First line of a text.\nSecond one."
+    assert main_text.main_text(page % f"<main>{text}{rest}</main>", weights) == "First line of a text.\nSecond one."
+    plain = f"<{wrapper}><nav>Home</nav><div>{text}</div></{wrapper.split()[0]}><footer>End</footer>"
+    assert main_text.main_text(plain, weights) == "First line of a text.\nSecond one."
+
+
 def test_cheapest_labels_equal_all_labellings():
     draw = random.Random(9)
     for _ in range(60):
