@@ -29,9 +29,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without a passage of the benchmark."""
+    """Documents without ten words in a row from the benchmark.
+
+    A short answer alone is no sign of a leak, as clean documents hold common words too; it
+    counts where it follows on other benchmark text, such as its question.
+    """
     found = contamination.find_contamination(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(found.where(F.size("ranges") > 0).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    leaked = F.exists("ranges", lambda r: r.end - r.start >= 10)
+    return docs.join(found.where(leaked).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from fraudscope.llm import class_model, contamination, credentials, elias_fano, languages, main_text, quality, token_files
 from fraudscope.llm.similar_texts import link_similar_texts
 from fraudscope.llm.similar_vectors import link_similar_vectors
@@ -115,6 +116,15 @@ def test_benchmark_passages_are_marked_and_cut(spark):
     assert clean == "Before it. . After"
 
 
+def test_short_benchmark_answers_alone_drop_no_document(spark, tmp_path):
+    question, passage = "Which river runs through the old town of Bern?", "zero one two three four five six seven eight nine ten"
+    items = spark.createDataFrame([(1, question), (2, "the Aare"), (3, "yes"), (4, passage)], "item_id bigint, text string")
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = frame(spark, ["Yes, we swam in the Aare.", f"Quiz: {question} The Aare!", f"so {passage[5:]} it is", None])
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 3]
+
+
 def test_secrets_are_found_and_redacted(spark):
     # all keys and passwords here are made up for the test
     key = "AKIA" + "ABCDEFGH2345"
