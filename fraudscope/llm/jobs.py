@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudscope.llm import class_model, contamination, credentials, languages, main_text, quality, token_files
+from fraudscope.llm import class_model, contamination, credentials, languages, main_text, quality, quality_rules, token_files
 from fraudscope.llm.columns import fold_of, read_table
 from fraudscope.llm.similar_texts import link_similar_texts
 from fraudscope.llm.similar_vectors import link_similar_vectors
@@ -100,3 +100,10 @@ def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     scores = class_model.score_texts(docs, docs.where(~held_out))
     return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts behind the quality rules for every document, and whether it is kept."""
+    docs = read_table(spark, data_dir, "documents")
+    verdict = quality_rules.judge(F.col("text"), quality_rules.order_rules(docs))
+    return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
