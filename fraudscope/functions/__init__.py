@@ -4,7 +4,9 @@ from fraudscope.functions.columns import (
     UNKNOWN,
     WEEKDAY_NAMES,
     decode_label,
+    event_second,
     fill_unknown,
+    from_cents,
     month_start,
     month_year_to_year,
     parse_money,
@@ -13,6 +15,7 @@ from fraudscope.functions.columns import (
     refund_flag,
     round_half_even,
     safe_ratio,
+    to_cents,
     valid_month_year,
     weekday_monday0,
     weekday_name,
@@ -24,7 +27,9 @@ __all__ = [
     "UNKNOWN",
     "WEEKDAY_NAMES",
     "decode_label",
+    "event_second",
     "fill_unknown",
+    "from_cents",
     "month_start",
     "month_year_to_year",
     "parse_money",
@@ -33,6 +38,7 @@ __all__ = [
     "refund_flag",
     "round_half_even",
     "safe_ratio",
+    "to_cents",
     "valid_month_year",
     "weekday_monday0",
     "weekday_name",

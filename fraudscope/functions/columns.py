@@ -121,3 +121,19 @@ def safe_ratio(num: str | Column, den: str | Column, default: float | None = 0.0
 def percent(num: str | Column, den: str | Column) -> Column:
     """100 * num / den, null when den is zero."""
     return F.try_divide(_col(num).cast("double") * F.lit(100.0), _col(den).cast("double"))
+
+
+def event_second(ts: str | Column) -> Column:
+    """Seconds from 1970 to a zone-free timestamp, in any session time zone."""
+    t = _col(ts)
+    days = F.date_diff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86_400 + F.hour(t) * 3_600 + F.minute(t) * 60 + F.second(t)
+
+
+def to_cents(amount: str | Column) -> Column:
+    """An amount as a whole number of cents, so that sums are exact in any order."""
+    return F.round(_col(amount) * 100).cast("long")
+
+
+def from_cents(cents: str | Column) -> Column:
+    return _col(cents) / F.lit(100.0)
