@@ -39,7 +39,9 @@ class ModelSpec:
     inverse_c: float = 1.0
 
 
-# Settings of the current (temporal) experiment.
+# Settings of the current (temporal) experiment. Frauds are so few that a leaf could hold one or
+# two of them and rank new rows by chance, so every leaf of a tree must hold a share of the train
+# weight. The shares were chosen on the last year before the test part.
 LOGISTIC_TEMPORAL = ModelSpec(
     "logistic_regression", "logistic", {"maxIter": 1000, "tol": 1e-3}, "balanced", standardize=True
 )
@@ -53,6 +55,7 @@ FOREST_TEMPORAL = ModelSpec(
         "impurity": "gini",
         "seed": 42,
         "maxBins": 64,
+        "minWeightFractionPerNode": 0.02,
         "maxMemoryInMB": 2048,
         "cacheNodeIds": True,
     },
@@ -61,7 +64,16 @@ FOREST_TEMPORAL = ModelSpec(
 BOOSTED_TEMPORAL = ModelSpec(
     "boosted_trees",
     "boosted",
-    {"maxIter": 100, "maxDepth": 6, "stepSize": 0.1, "lossType": "logistic", "seed": 42, "maxBins": 64},
+    {
+        "maxIter": 100,
+        "maxDepth": 6,
+        "stepSize": 0.1,
+        "lossType": "logistic",
+        "featureSubsetStrategy": "onethird",
+        "seed": 42,
+        "maxBins": 64,
+        "minWeightFractionPerNode": 0.1,
+    },
     "positive",
 )
 
@@ -79,6 +91,7 @@ FOREST_STRATIFIED = ModelSpec(
         "impurity": "gini",
         "seed": 42,
         "maxBins": 64,
+        "minWeightFractionPerNode": 0.001,
         "maxMemoryInMB": 2048,
         "cacheNodeIds": True,
     },
