@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +59,23 @@ def built_once(shared, build):
     return _built["value"]
 
 
+@contextmanager
+def lent(shared, build, idle: float = 3.0):
+    """As ``built_once``, but dropped ``idle`` seconds after the last batch.
+
+    Worker processes outlive their stage; what they remember would take memory from the next one.
+    """
+    timer = _built.pop("timer", None)
+    if timer:
+        timer.cancel()
+    try:
+        yield built_once(shared, build)
+    finally:
+        timer = _built["timer"] = Timer(idle, _built.clear)
+        timer.daemon = True
+        timer.start()
+
+
 class Memo(dict):
     """Remembers what ``make`` returns for the keys seen last, ``limit`` to twice as many.
 

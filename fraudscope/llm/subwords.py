@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from fraudscope.llm.columns import Memo, built_once, texts_of
+from fraudscope.llm.columns import Memo, lent, texts_of
 
 WORD_END = "</w>"
 SHORT = 64  # symbols; longer fragments are merged with a heap, in n log n steps
@@ -166,8 +166,8 @@ class Subwords:
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            codec = built_once(shared, SubwordCodec)
-            return id_lists([codec.encode(text) for text in texts_of(texts)])
+            with lent(shared, SubwordCodec) as codec:
+                return id_lists([codec.encode(text) for text in texts_of(texts)])
 
         return encode(text)
 
@@ -176,6 +176,7 @@ class Subwords:
 
         @F.arrow_udf("string")
         def decode(ids: pa.Array) -> pa.Array:
-            return built_once(shared, SubwordCodec).decode(ids)
+            with lent(shared, SubwordCodec) as codec:
+                return codec.decode(ids)
 
         return decode(ids)
