@@ -35,6 +35,7 @@ CHUNK = 1 << 21  # shingles counted at a time
 OFTEN = 8  # occurrences in a chunk that make a shingle frequent
 FREQUENT = 1 << 17  # frequent shingles kept at most; they are broadcast with 16 bytes each
 MARKS = 1 << 26  # bits that tell the sets to open, 8 MB; more sets than bits only cost time
+MOST_MARKS = 1 << 29  # bits that tell the shared shingles, 64 MB at most; fewer than 16 a shingle only cost time
 COMMON = 8  # sets that share a shingle before it names a group
 
 
@@ -111,16 +112,39 @@ def open_groups(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
             yield from rows.select(["one", "other", "group", "set"]).filter(pa.array(keep)).combine_chunks().to_batches()
 
 
-def marked(ids: DataFrame) -> bytes:
-    """A bitmap of ``MARKS`` bits in which the hash of every id is set."""
-    place = F.pmod(F.xxhash64(ids[0]), F.lit(MARKS)) + 1  # these functions count from one
-    rows = ids.select(place.alias("place")).groupBy(F.expr("bitmap_bucket_number(place)").alias("bucket")).agg(F.expr("bitmap_construct_agg(bitmap_bit_position(place))").alias("bits"))
-    held = bytearray(MARKS // 8 + 8192)
-    for row in rows.collect():  # MARKS / 32768 rows of 4 KB
+def marked(places: DataFrame, bits: int = MARKS) -> bytes:
+    """A bitmap of ``bits`` bits in which the places, numbers below ``bits``, are set."""
+    place = places[0] + 1  # these functions count from one
+    rows = places.select(place.alias("place")).groupBy(F.expr("bitmap_bucket_number(place)").alias("bucket")).agg(F.expr("bitmap_construct_agg(bitmap_bit_position(place))").alias("bits"))
+    held = bytearray(bits // 8 + 8192)
+    for row in rows.collect():  # bits / 32768 rows of 4 KB
         held[(row["bucket"] - 1) * 4096 : row["bucket"] * 4096] = row["bits"]
     return bytes(held)
 
 
+def shared_shingles(sets: DataFrame) -> DataFrame:
+    """(set, n, token, sets): the first shingles that several sets have, with the number of these sets.
+
+    Most first shingles occur in one set only. A bitmap of the others drops nearly all of them
+    where they are, before sets and shingles are shuffled to meet.
+    """
+    shared = sets.select(F.explode("first").alias("token")).groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1")
+    shared = stored(shared, "shingle-counts")
+    bits = min(max(1 << 20, 1 << (16 * shared.count()).bit_length()), MOST_MARKS)
+    marks = sets.sparkSession.sparkContext.broadcast(marked(shared.select(F.pmod("token", F.lit(bits)).alias("place")), bits))
+
+    @F.arrow_udf("array<bigint>")
+    def several(first: pa.Array) -> pa.Array:
+        held = np.frombuffer(marks.value, np.uint8)
+        tokens, ends = first.flatten().to_numpy(), np.cumsum(first.value_lengths().to_numpy(zero_copy_only=False))
+        place = tokens & (bits - 1)
+        keep = held[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1
+        offsets = np.append(0, np.append(0, np.cumsum(keep))[ends.astype(np.int64)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(tokens[keep]))
+
+    return sets.select("set", "n", F.explode(several("first")).alias("token")).join(shared, "token")
+
+
 def sketches(docs: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
     """Per text: number of shingles, a 128-bit digest and a bitmap of their set, and its first shingles in order."""
     frequent = frequent_shingles(docs, text, width)
@@ -163,9 +187,7 @@ def candidate_groups(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFram
     linked. What they can have in common is bounded by the first shingles that both groups
     hold, and what follows the first shingles in the larger set.
     """
-    tokens = sets.select("set", "n", F.explode("first").alias("token"))
-    shared = tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1")
-    cells = stored(tokens.join(shared, "token"), "shared-shingles")
+    cells = stored(shared_shingles(sets), "shared-shingles")
     named = cells.groupBy("set", "n").agg(F.min(F.struct((F.col("sets") < COMMON).alias("rare"), "token")).alias("k"))
     named = named.select("set", "n", F.xxhash64("k.token", F.floor(F.log("n") * 8)).alias("name"))
     sizes = named.groupBy("name").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
@@ -245,7 +267,7 @@ def link_similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text",
     met = sides.join(maps, "group").select("one", "other", "group", "set", "n", "bits").repartition("one", "other").sortWithinPartitions("one", "other")
     opened = stored(met.mapInArrow(lambda rows: open_groups(rows, percent), "one bigint, other bigint, group bigint, set bigint"), "open-groups")
 
-    marks = docs.sparkSession.sparkContext.broadcast(marked(opened.select("set")))
+    marks = docs.sparkSession.sparkContext.broadcast(marked(opened.select(F.pmod(F.xxhash64("set"), F.lit(MARKS)))))
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(marks.value, np.uint8)
