@@ -21,6 +21,17 @@ def texts_of(values: pa.Array) -> list[str]:
     return ["" if value is None else value for value in values.to_pylist()]
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces, so that a worker holds what it makes of ``rows`` texts, not of a whole batch.
+
+    At the end it hands back memory, as workers outlive their task.
+    """
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+    pa.default_memory_pool().release_unused()
+
+
 def fold_of(key: Column, folds: int) -> Column:
     """Remainder of the CRC-32 of a key's decimal text, a stable way to hold rows out."""
     return F.crc32(key.cast("string").cast("binary")) % folds
@@ -59,6 +70,11 @@ def built_once(shared, build):
     return _built["value"]
 
 
+def forget() -> None:
+    _built.clear()
+    pa.default_memory_pool().release_unused()
+
+
 @contextmanager
 def lent(shared, build, idle: float = 3.0):
     """As ``built_once``, but dropped ``idle`` seconds after the last batch.
@@ -71,7 +87,7 @@ def lent(shared, build, idle: float = 3.0):
     try:
         yield built_once(shared, build)
     finally:
-        timer = _built["timer"] = Timer(idle, _built.clear)
+        timer = _built["timer"] = Timer(idle, forget)
         timer.daemon = True
         timer.start()
 

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudscope.llm.columns import runs, texts_of
+from fraudscope.llm.columns import runs, slices, texts_of
 from fraudscope.llm.components import components, stored
 from fraudscope.llm.hashing import BASE, mixed, shingles
 
@@ -52,7 +52,7 @@ def frequent_shingles(docs: DataFrame, text: str, width: int) -> np.ndarray:
             many = counts >= OFTEN
             return pa.RecordBatch.from_arrays([pa.array(grams[starts[many]].view(np.int64)), pa.array(counts[many])], ["shingle", "n"])
 
-        for batch in batches:
+        for batch in slices(batches):
             for value in texts_of(batch.column(0)):
                 held.append(shingles(value, width))
                 size += len(held[-1])
@@ -153,7 +153,7 @@ def sketches(docs: DataFrame, key: str, text: str, width: int, percent: int) ->
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, place = shared.value
-        for batch in batches:
+        for batch in slices(batches):
             sizes, left, right, first, bits = [], [], [], [], []
             for value in texts_of(batch.column(1)):
                 grams = shingles(value, width)
@@ -271,7 +271,7 @@ def link_similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(marks.value, np.uint8)
-        for batch in batches:
+        for batch in slices(batches):
             place = batch.column(2).to_numpy()
             batch = batch.filter(pa.array(bits[place // 8] >> (place % 8).astype(np.uint8) & 1 == 1))
             grams = [shingles(value, width).tobytes() for value in texts_of(batch.column(1))]
