@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Iterator
 from contextlib import contextmanager
 from threading import Timer
@@ -71,12 +73,17 @@ def built_once(shared, build):
 
 
 def forget() -> None:
+    """Drop what the worker remembers and hand the memory back to the system."""
     _built.clear()
+    gc.collect()  # codecs and their memos refer to each other
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
+    if trim:
+        trim(0)
 
 
 @contextmanager
-def lent(shared, build, idle: float = 3.0):
+def lent(shared, build, idle: float = 1.0):
     """As ``built_once``, but dropped ``idle`` seconds after the last batch.
 
     Worker processes outlive their stage; what they remember would take memory from the next one.
