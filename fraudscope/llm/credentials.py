@@ -3,7 +3,9 @@
 Two character-pair models, one of random strings and one of ordinary words and
 identifiers, score every long token; a token whose log-likelihood ratio outweighs the rarity
 of secrets is reported as kind ``random``. The models are trained from the corpus itself:
-what the fixed patterns find is labelled random, every other word ordinary.
+what the fixed patterns find is labelled random, every other word ordinary. Both models see a
+token as the parts between its separators, or between small letters and capitals, so
+a path or a compound name is as ordinary as its words.
 """
 
 from __future__ import annotations
@@ -29,9 +31,8 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-WORD = re.compile(r"[A-Za-z0-9+/_=-]{8,}")
-ALPHABET = string.ascii_letters + string.digits + "+/_=-"
-WIDTH = len(ALPHABET) + 1  # 0 stands for a token's start and for characters of no token
+ALPHABET = string.ascii_letters + string.digits
+WIDTH = len(ALPHABET) + 1  # 0 stands for the start of a part and for the separators between parts
 CODES = np.zeros(256, np.int64)
 CODES[np.frombuffer(ALPHABET.encode(), np.uint8)] = np.arange(1, WIDTH)
 
@@ -47,22 +48,30 @@ def pattern_spans(text: str) -> list[tuple[int, int, int, int]]:
 
 
 def pairs(token: str) -> np.ndarray:
-    """Codes of the neighbouring characters of a token, its start included."""
+    """Codes of the neighbouring characters in the parts of a token or text, the start of each part included."""
     codes = CODES[np.frombuffer(token.encode("latin-1", "replace"), np.uint8)]
-    return np.concatenate(([0], codes[:-1])) * WIDTH + codes
+    before = np.concatenate(([0], codes[:-1]))
+    before[(before <= 26) & (codes > 26) & (codes <= 52)] = 0  # a capital after a small letter starts a part
+    return (before * WIDTH + codes)[codes > 0]
 
 
-@F.arrow_udf(ArrayType(StructType().add("random", BooleanType()).add("pair", IntegerType())))
+@F.arrow_udf(ArrayType(StructType().add("random", BooleanType()).add("pair", IntegerType()).add("n", IntegerType())))
 def labelled_pairs(texts: pa.Array) -> pa.Array:
+    """How often each pair occurs in the secrets of a text, and in the words around them."""
     rows = []
     for text in texts_of(texts):
-        secrets = [(value, end) for _, _, end, value in pattern_spans(text)]
-        row = [(True, int(p)) for a, b in secrets for p in pairs(text[a:b])]
-        for m in WORD.finditer(text):
-            if not any(a < m.end() and m.start() < b for a, b in secrets):
-                row += [(False, int(p)) for p in pairs(m[0])]
-        rows.append([{"random": r, "pair": p} for r, p in row])
-    return pa.array(rows, pa.list_(pa.struct([("random", pa.bool_()), ("pair", pa.int32())])))
+        secrets, others, at = [], [], 0
+        for start, _, end, value in sorted(pattern_spans(text)):
+            secrets.append(text[value:end])
+            others.append(text[at:start])
+            at = max(at, end)
+        others.append(text[at:])
+        row = []
+        for random, parts in ((True, secrets), (False, others)):
+            kinds, counts = np.unique(pairs(" ".join(parts)), return_counts=True)
+            row += [{"random": random, "pair": int(p), "n": int(n)} for p, n in zip(kinds, counts)]
+        rows.append(row)
+    return pa.array(rows, pa.list_(pa.struct([("random", pa.bool_()), ("pair", pa.int32()), ("n", pa.int32())])))
 
 
 def fit_ratios(docs: DataFrame, key: str = "doc_id", text: str = "text", sample: int = 5_000) -> np.ndarray:
@@ -73,14 +82,14 @@ def fit_ratios(docs: DataFrame, key: str = "doc_id", text: str = "text", sample:
     """
     seen = about(docs.select(key, text), key, sample).select(F.explode(labelled_pairs(F.col(text))).alias("p"))
     counts = np.ones((2, WIDTH * WIDTH))
-    for row in seen.groupBy("p.random", "p.pair").count().collect():  # 2 * 68 * 68 rows at most
-        counts[int(row["random"]), row["pair"]] += row["count"]
+    for row in seen.groupBy("p.random", "p.pair").agg(F.sum("p.n").alias("n")).collect():  # 2 * 63 * 63 rows at most
+        counts[int(row["random"]), row["pair"]] += row["n"]
     counts = counts.reshape(2, WIDTH, WIDTH)
     chance = np.log(counts / counts.sum(axis=2, keepdims=True))
     return (chance[1] - chance[0]).ravel()
 
 
-def find_secrets(text: Column, ratios: np.ndarray, rarity: float = 1e-6) -> Column:
+def find_secrets(text: Column, ratios: np.ndarray, rarity: float = 1e-8) -> Column:
     """Spans (kind, start, end) in code points, end exclusive, by start and then kind.
 
     ``rarity`` is the share of long tokens taken to be secrets beforehand: a token must be

@@ -53,10 +53,15 @@ def frequent(text: str, most: int | None = RANKS) -> tuple[np.ndarray, np.ndarra
 
 @dataclass
 class Profiles:
-    """Known n-grams in order of code, with the rank of each in every language."""
+    """Known n-grams in order of code; for each, the languages that have it and its rank there.
+
+    The entries of n-gram k are those from ``starts[k]`` to ``starts[k + 1]``.
+    """
 
     languages: list[str]
     grams: np.ndarray
+    starts: np.ndarray
+    holders: np.ndarray
     ranks: np.ndarray
 
     def predict(self, text: str) -> tuple[str, float]:
@@ -64,18 +69,22 @@ class Profiles:
         if not len(grams) or not self.languages:
             return UNKNOWN, 0.0
         at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
-        ranks = np.where((self.grams[at] == grams)[:, None], self.ranks[at], 2 * RANKS)
-        steps = np.minimum(np.abs(ranks - np.arange(len(grams))[:, None]), RANKS)
-        distance = steps.sum(axis=0) / (len(grams) * RANKS)
-        best = int(distance.argmin())
-        return self.languages[best], float(1 - distance[best])
-
-
-def fit_profiles(docs: DataFrame, text: str = "text", lang: str = "lang", sample: int = 2_000, most: int = 1_000) -> Profiles:
-    """Profiles of all languages in ``lang``, each from about ``sample`` of its texts.
-
-    Texts are chosen by a hash of their content; a rarer language gives all it has. The
-    ``most`` frequent languages are learned, which bounds the table that scoring broadcasts.
+        place = np.flatnonzero(self.grams[at] == grams)
+        first, sizes = self.starts[at[place]], self.starts[at[place] + 1] - self.starts[at[place]]
+        entry = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        steps = np.minimum(np.abs(self.ranks[entry] - np.repeat(place, sizes)), RANKS)
+        # an n-gram that a profile lacks is as far off as can be
+        closeness = np.bincount(self.holders[entry], RANKS - steps, len(self.languages)) / (len(grams) * RANKS)
+        best = int(closeness.argmax())
+        return self.languages[best], float(closeness[best])
+
+
+def fit_profiles(docs: DataFrame, text: str = "text", lang: str = "lang", sample: int = 2_000) -> Profiles:
+    """Profiles of all languages in ``lang``, each from about ``sample`` of its distinct texts.
+
+    Texts are chosen by a hash of their content and count once however often they occur; a
+    language with fewer texts gives all it has. A language takes up ``RANKS`` entries here and
+    wherever texts are scored.
     """
 
     @F.arrow_udf("array<struct<gram: bigint, n: bigint>>")
@@ -87,18 +96,18 @@ def fit_profiles(docs: DataFrame, text: str = "text", lang: str = "lang", sample
         return pa.array(rows, pa.list_(pa.struct([("gram", pa.int64()), ("n", pa.int64())])))
 
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most)
-    share = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30) < sample / F.col("count")
-    grams = known.join(F.broadcast(sizes), "lang").where(share).select("lang", F.explode(counted(F.col("text"))).alias("g"))
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
+    share = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30) < sample / F.col("texts")
+    chosen = known.join(F.broadcast(sizes), "lang").where(share).select("lang", "text").distinct()
+    grams = chosen.select("lang", F.explode(counted(F.col("text"))).alias("g"))
     totals = grams.groupBy("lang", F.col("g.gram").alias("gram")).agg(F.sum("g.n").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    top = totals.withColumn("rank", F.row_number().over(order) - 1).where(F.col("rank") < RANKS).collect()
-    languages = sorted({row["lang"] for row in top})
-    codes = np.array(sorted({row["gram"] for row in top}), np.uint64)
-    ranks = np.full((len(codes), len(languages)), 2 * RANKS, np.int32)
-    for row in top:
-        ranks[np.searchsorted(codes, np.uint64(row["gram"])), languages.index(row["lang"])] = row["rank"]
-    return Profiles(languages, codes, ranks)
+    top = totals.withColumn("rank", F.row_number().over(order) - 1).where(F.col("rank") < RANKS).toArrow()
+    names, holders = np.unique(np.array(top["lang"].to_pylist(), object), return_inverse=True)
+    codes = top["gram"].to_numpy().astype(np.uint64)
+    order = np.lexsort((holders, codes))
+    grams, starts = np.unique(codes[order], return_index=True)
+    return Profiles(names.tolist(), grams, np.append(starts, len(codes)), holders[order], top["rank"].to_numpy()[order])
 
 
 def predict_language(text: Column, profiles: Profiles) -> Column:

@@ -10,6 +10,9 @@ The classifier is a naive Bayes model of a block's shape. It learns from the pag
 themselves: blocks in elements that name their role (article, nav, footer, ...) are the
 labelled examples, and it carries over to pages that name nothing.
 
+Names count on every element: a paragraph or list item named an advert is boilerplate, and so
+is a named piece of a line, which is taken out of the line around it.
+
 Some pages wrap everything in a form or in an element named for its sidebar. Such a name
 says little about what the element holds: it only adds a cost that the cut can outweigh, and
 an article inside stays content.
@@ -20,7 +23,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -32,12 +35,13 @@ from fraudscope.llm.columns import texts_of
 from fraudscope.llm.sampling import about
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style)\b.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>"""
+    r"<!--.*?(?:-->|(?P<comment>\Z))"
+    r"|<(?P<code>script|style)\b.*?(?:</(?P=code)\s*>|(?P<program>\Z))"
+    r"""|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^>"'])*+)>"""
     r"|<[!?/a-zA-Z][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
+ENDLESS = re.compile(r"<!--|<(?:script|style)\b", re.IGNORECASE)
 # elements without text of the page; one that is self-closed or has no end tag is taken to be empty
 SKIPPED = {
     name: re.compile(rf"</{name}\s*>", re.IGNORECASE)
@@ -47,6 +51,11 @@ CONTAINERS = frozenset(
     "html body article main section div nav header footer aside form ul ol dl table figure blockquote details dialog".split()
 )
 BREAKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th pre hr figcaption summary address option legend".split())
+SCOPES = {"ul": ("li",), "ol": ("li",), "dl": ("dt", "dd"), "table": ("tr", "td", "th")}  # whose items they are
+ITEMS = frozenset(item for items in SCOPES.values() for item in items)
+WIDE = CONTAINERS | frozenset(("tr", "td", "th"))  # elements that may hold a whole page
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())  # themes name the title of an article a header or banner
+EMPTY = frozenset("hr img input link meta wbr source track embed area base col".split())
 CONTENT, BOILERPLATE = frozenset(("article", "main")), frozenset(("nav", "footer", "aside", "dialog"))
 STRICT = BOILERPLATE | {"header"}  # elements whose own kind says what they hold, however much it is
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
@@ -115,61 +124,120 @@ def set_roles(blocks: list[Block], elements: list[Element]) -> None:
     roles, wrapped = [0] * len(elements), [False] * len(elements)
     for k, e in enumerate(elements[1:], 1):
         outer = roles[e.parent]
-        wide = e.named and e.name not in STRICT and 2 * held[k] >= held[0]
+        wide = e.named and e.name in WIDE and e.name not in STRICT and 2 * held[k] >= held[0]
         roles[k] = (1 if e.name in CONTENT and outer != -1 else outer) if wide else e.role(outer)
         wrapped[k] = wide or wrapped[e.parent]
     for block in blocks:
         block.role, block.wrapped = roles[block.parent], wrapped[block.parent]
 
 
+class Outline:
+    """The elements of a page, and those open at the place reached so far."""
+
+    def __init__(self):
+        self.elements = [Element("", 0, False)]
+        self.stack: list[tuple[str, int, dict[str, int]]] = []  # element, its number, items open around it
+        self.open: Counter[str] = Counter()
+
+    def inside(self) -> int:
+        return self.stack[-1][1] if self.stack else 0
+
+    def start(self, name: str, named: bool) -> None:
+        """Open an element that holds others or has a name; an item ends the one before it, and every block a paragraph."""
+        self.end("p")
+        if name in ITEMS:
+            self.end(name)
+        if name in CONTAINERS or named:
+            around = {item: self.open[item] for item in SCOPES.get(name, ())}
+            self.elements.append(Element(name, self.inside(), named))
+            self.stack.append((name, len(self.elements) - 1, around))
+            self.open[name] += 1
+            self.open.subtract(around)
+
+    def end(self, name: str) -> None:
+        while self.open[name] > 0:
+            last, _, around = self.stack.pop()
+            self.open[last] -= 1
+            self.open.update(around)
+            if last == name:
+                break
+
+
+def is_boilerplate(name: str, attributes: str) -> bool:
+    """Whether an element's class, id or role is one of boilerplate."""
+    return name != "body" and name not in HEADINGS and name not in EMPTY and any(map(ROLE.search, NAMED.findall(attributes)))
+
+
 def blocks_of(page: str) -> list[Block]:
     blocks: list[Block] = []
-    elements = [Element("", 0, False)]
-    stack: list[tuple[str, int]] = []  # element and its number
+    outline = Outline()
     parts: list[str] = []
+    aside: list[str] = []  # text of a named piece of the line
+    piece, depth = "", 0  # the element that makes the piece, and how many of its kind are open
     tag, links, linked, at = "none", 0, 0, 0
 
+    def add(texts: list[str], links: int) -> None:
+        text = " ".join(html.unescape("".join(texts)).split())
+        if text:
+            blocks.append(Block(text, tag, outline.inside(), 0, min(1.0, links / len(text))))
+        texts.clear()
+
+    def end_piece() -> None:
+        nonlocal piece, depth
+        outline.start(piece, True)
+        add(aside, 0)
+        outline.end(piece)
+        piece, depth = "", 0
+
     def flush() -> None:
         nonlocal linked
-        text = " ".join(html.unescape("".join(parts)).split())
-        if text:
-            blocks.append(Block(text, tag, stack[-1][1] if stack else 0, 0, min(1.0, linked / len(text))))
-        parts.clear()
+        if depth:
+            end_piece()
+        add(parts, linked)
         linked = 0
 
     endless = set()  # skipped elements without an end tag in the rest of the page
-    while m := MARKUP.search(page, at):
+    last = page.rfind(">") + 1  # no tag ends behind it
+    while m := MARKUP.search(page, at, last):
         if m.start() > at:
-            parts.append(page[at : m.start()])
-            linked += (m.start() - at) * (links > 0)
+            (aside if depth else parts).append(page[at : m.start()])
+            linked += (m.start() - at) * (links > 0 and not depth)
         at = m.end()
-        if not m[3]:
+        if m["comment"] is not None or m["program"] is not None:
+            at = len(page)
+            break
+        if not m["name"]:
             continue
-        name = m[3].lower()
+        name, ends = m["name"].lower(), bool(m["end"])
         if name in SKIPPED:
-            if not m[2] and not m[4].endswith("/") and name not in endless:
+            if not ends and not m["rest"].endswith("/") and name not in endless:
                 end = SKIPPED[name].search(page, at)
                 if end:
                     at = end.end()
                 else:
                     endless.add(name)
         elif name == "br":
-            parts.append(" ")
-        elif name == "a":
-            links = 0 if m[2] else 1
+            (aside if depth else parts).append(" ")
         elif name in BREAKS:
             flush()
-            tag = "none" if m[2] else name
-            if name in CONTAINERS and not m[2]:
-                named = name == "form" or name != "body" and any(map(ROLE.search, NAMED.findall(m[4])))
-                elements.append(Element(name, stack[-1][1] if stack else 0, named))
-                stack.append((name, len(elements) - 1))
-            elif name in CONTAINERS and any(name == open_name for open_name, _ in stack):
-                while stack.pop()[0] != name:
-                    pass
-    parts.append(page[at:])
+            tag = "none" if ends else name
+            if ends:
+                outline.end(name)
+            else:
+                outline.start(name, name == "form" or is_boilerplate(name, m["rest"]))
+        else:
+            if name == "a":
+                links = 0 if ends else 1
+            if depth:
+                depth += (name == piece) * (-1 if ends else 1)
+                if not depth:
+                    end_piece()
+            elif not ends and not m["rest"].endswith("/") and is_boilerplate(name, m["rest"]):
+                piece, depth = name, 1
+    tail = ENDLESS.search(page, at)
+    (aside if depth else parts).append(page[at : tail.start() if tail else len(page)])
     flush()
-    set_roles(blocks, elements)
+    set_roles(blocks, outline.elements)
     return blocks
 
 

@@ -3,7 +3,8 @@
 Each tree cuts the vectors again and again at the median of a random direction; vectors close
 to a cut go to both sides. Near copies land in a common leaf of one tree or another, so only
 vectors of one leaf are compared, exactly and in double precision. A pair that meets in
-several leaves counts in the first of them alone.
+several leaves counts in the first of them alone. Vectors that all lie about as close together
+as a link allows can't be cut without tearing links apart: they stay together in one leaf.
 
 The trees are fitted on a bounded sample, and every vector is then sent down all of them.
 Equal vectors travel as one with a count. A leaf of more than ``BLOCK`` vectors is compared
@@ -26,22 +27,30 @@ from fraudscope.llm.sampling import about
 TREES = 8
 LEAF = 128  # vectors aimed at in a leaf
 BLOCK = 1024
+LOOSE = 2.0  # vectors within so many times the distance of a link from their centre are not cut
 SPILL = 0.12  # distance from a cut, in standard deviations, within which a vector goes both ways
 
 
 class Forest:
-    """Balanced trees as arrays: node k of a tree has children 2k + 1 and 2k + 2."""
+    """Balanced trees as arrays: node k of a tree has children 2k + 1 and 2k + 2.
 
-    def __init__(self, sample: np.ndarray, depth: int, trees: int = TREES, seed: int = 7):
+    ``near`` is the distance of a link; a node whose vectors lie no farther apart is a leaf.
+    """
+
+    def __init__(self, sample: np.ndarray, depth: int, near: float = 0.0, trees: int = TREES, seed: int = 7):
         random = np.random.default_rng(seed)
         self.depth, nodes = depth, 2**depth - 1
         self.directions = random.standard_normal((trees, nodes, sample.shape[1])).astype(np.float32)
         self.cuts = np.zeros((trees, nodes))
         self.margins = np.zeros((trees, nodes))
+        self.whole = np.zeros((trees, 2 * nodes + 1), bool)
         for tree in range(trees):
             held = {0: sample}
             for node in range(nodes):
-                points = held.pop(node)
+                points = held.pop(node, sample[:0])
+                if len(points) and np.sqrt(points.var(axis=0).sum()) <= LOOSE * near:
+                    self.whole[tree, node] = True
+                    continue
                 along = points @ self.directions[tree, node]
                 if len(along):
                     self.cuts[tree, node] = np.median(along)
@@ -53,13 +62,17 @@ class Forest:
         """(row, leaf) pairs; a leaf's number tells its tree too."""
         rows, leaves = [], []
         for tree, directions in enumerate(self.directions):
-            row, node = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
+            row, node, done = np.arange(len(vectors)), np.zeros(len(vectors), np.int64), []
             for _ in range(self.depth):
+                whole = self.whole[tree, node]
+                done.append((row[whole], node[whole]))
+                row, node = row[~whole], node[~whole]
                 along = np.einsum("ij,ij->i", vectors[row], directions[node]) - self.cuts[tree, node]
                 left, right = along < self.margins[tree, node], along >= -self.margins[tree, node]
                 row, node = np.append(row[left], row[right]), np.append(2 * node[left] + 1, 2 * node[right] + 2)
-            rows.append(row)
-            leaves.append(node + tree * 2 ** (self.depth + 1))
+            for row, node in (*done, (row, node)):
+                rows.append(row)
+                leaves.append(node + tree * 2 ** (self.depth + 1))
         return np.concatenate(rows), np.concatenate(leaves)
 
 
@@ -97,10 +110,11 @@ def link_similar_vectors(
     total = sets.count()
     widths = [row[0] for row in sets.groupBy(F.size("vector").alias("w")).count().orderBy(F.desc("count"), "w").limit(64).collect()]
     depth = max(0, int(min(total, sample) // LEAF).bit_length())
+    near = float(np.sqrt(max(0.0, 2 - 2 * least)))
     forests = {}
     for width in widths:
         seen = about(sets.where(F.size("vector") == width).select("id", "vector"), "id", sample).select("vector").toArrow()["vector"]
-        forests[width] = Forest(unit_rows(seen, np.float32), depth if width == widths[0] else min(depth, len(seen) // LEAF))
+        forests[width] = Forest(unit_rows(seen, np.float32), depth if width == widths[0] else min(depth, len(seen) // LEAF), near)
     shared = spark.sparkContext.broadcast(forests)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from fraudscope.llm import class_model, contamination, credentials, elias_fano, languages, main_text, quality, token_files
 from fraudscope.llm.similar_texts import link_similar_texts
-from fraudscope.llm.similar_vectors import link_similar_vectors
+from fraudscope.llm.similar_vectors import Forest, link_similar_vectors
 from fraudscope.llm.subwords import Subwords
 
 ODD = [None, "", " \t\n", "a", "The the THE", "Ünïcode ΣΑΣ 你好 x\x1cy", "don't  stop\n \n now ", "a" * 3000, "<|endoftext|> tail"]
@@ -103,6 +104,22 @@ def test_similar_vectors_find_links_and_nothing_else(spark):
     assert all(r["n_links"] == 0 and r["component_id"] == r["vec_id"] and r["kept"] for r in out[600:])
 
 
+def test_a_loose_group_of_most_vectors_keeps_its_links():
+    draw = np.random.default_rng(1)
+    centre = draw.standard_normal(64)
+    group = centre / np.linalg.norm(centre) + draw.standard_normal((9000, 64)) * 0.14 / 8
+    vectors = np.concatenate([group, draw.standard_normal((1000, 64))])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows, leaves = Forest(vectors.astype(np.float32), 7, near=0.2).leaves(vectors.astype(np.float32))
+    held = [set() for _ in vectors]
+    for row, leaf in zip(rows.tolist(), leaves.tolist()):
+        held[row].add(leaf)
+    a, b = draw.integers(0, 9000, (2, 5000))
+    linked = (vectors[a] * vectors[b]).sum(axis=1) >= 0.98
+    assert linked.sum() > 1000
+    assert np.mean([bool(held[i] & held[j]) for i, j in zip(a[linked], b[linked])]) > 0.99
+
+
 def test_benchmark_passages_are_marked_and_cut(spark):
     passage = "Zero one, two three four five six seven eight nine ten."
     texts = [None, "", f"Before it. {passage} After", "zero one two", "short ITEM here", passage[5:]]
@@ -145,6 +162,25 @@ def test_random_strings_differ_from_identifiers(spark):
     assert ratios[credentials.pairs("documentationconfiguration")].sum() < 0
 
 
+def test_paths_and_long_names_are_no_secrets(spark):
+    draw = random.Random(8)
+    code = lambda n: "".join(draw.choices(credentials.ALPHABET, k=n))  # made-up random strings
+    words = "usr local share applications default https example path some long page name documentation configuration".split()
+    texts = [f"secret={code(40)} " + " ".join(draw.choices(words, k=30)) for _ in range(300)]
+    ratios = credentials.fit_ratios(frame(spark, texts))
+    tokens = ["/usr/local/share/applications/default", "https/example/path/some/long-page-name", "ApplicationDefaultPageName", code(18) + "/" + code(18)]
+    spans = frame(spark, tokens).select("doc_id", credentials.named(credentials.find_secrets(F.col("text"), ratios)).alias("s")).orderBy("doc_id")
+    assert [r["s"] for r in spans.collect()] == ["", "", "", "random:0:37"]
+
+
+def test_languages_of_few_distinct_texts_are_learned(spark):
+    letters = "abcdefghijkl"
+    rows = [(f"{c}{c} {c}{c}{c} {c}", c) for c in letters for _ in range(400)]
+    profiles = languages.fit_profiles(spark.createDataFrame(rows, "text string, lang string"), sample=50)
+    assert profiles.languages == list(letters)
+    assert [profiles.predict(f"{c}{c}{c}")[0] for c in letters] == list(letters)
+
+
 def test_languages_of_held_out_texts(spark):
     words = {"aa": "bade kofu limo", "bb": "xyst qrwz vzzt"}
     draw = random.Random(2)
@@ -226,6 +262,31 @@ def test_main_text_goes_on_after_elements_without_text(start):
     assert main_text.main_text(page, {}) == "First line.\nSecond one."
 
 
+@pytest.mark.parametrize(
+    ("more", "text"),
+    [
+        ("<p class='advert'>Buy now", ""),
+        ("<p class='cookie-notice'>We use cookies.<p>Next.", "\nNext."),
+        ("<ul><li>One<li class='ad'>Buy<ul><li>this</li></ul>now<li>Two</ul>", "\nOne\nTwo"),
+        ("<table><tr><td class='ad'><div>Buy<td>Cell</table>", "\nCell"),
+        ("<p>In <span class='sponsored'>our <span>ad</span></span> <b>the</b> text.", "\nIn the text."),
+        ("<p>In <span class='sponsored'>an open<p>Next.", "\nIn\nNext."),
+        ("<h2 class='page-header'>Part two</h2><hr class='ad'>More", "\nPart two\nMore"),
+        ("<p>a > b <3 <a <a", "\na > b <3 <a <a"),
+        ("<p>a > b <!-- and <b", "\na > b"),
+    ],
+)
+def test_main_text_reads_names_on_every_element(more, text):
+    assert main_text.main_text(f"<article><p>First line of a text.{more}", {}) == "First line of a text." + text
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a '", "<div>", "<p class=ad>", "<li class=ad><div>", "<span class=ad>"])
+def test_pages_of_unclosed_tags_take_linear_time(piece):
+    start = time.process_time()
+    main_text.main_text("<p>x</p>" + piece * 50_000, {})
+    assert time.process_time() - start < 10
+
+
 @pytest.mark.parametrize("wrapper", ["form", "html class='no-js nav-closed'", "div class='has-sidebar'", "div class='content-sidebar-wrap'"])
 def test_main_text_stays_inside_page_wide_wrappers(wrapper):
     text = "<p>First line of a text.<p>Second one."
