@@ -1,10 +1,13 @@
 """Histories of cards, clients and merchants: reference SQL, and small tables worked by hand."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, sf_dir
 from fraudscope.operators.history import daily_category_risk, exposed_cards, totals_before, velocity
+from fraudscope.operators.refunds import match_refunds
 from fraudscope.operators.target_rates import TargetRates, fit_target_rates
 from fraudscope.plans import risk
 from fraudscope.sources.releases import current_release
@@ -14,6 +17,7 @@ JOBS = {
     "engineered_features": (risk.engineered_features, risk.ENGINEERED_FEATURES_SQL),
     "merchant_risk_rates": (risk.merchant_risk_rates, risk.MERCHANT_RISK_RATES_SQL),
     "compromised_merchants": (risk.compromised_merchants, risk.COMPROMISED_MERCHANTS_SQL),
+    "refund_matching": (risk.refund_matching, risk.REFUND_MATCHING_SQL),
 }
 
 
@@ -97,3 +101,35 @@ def test_exposure_ends_before_the_first_fraud(spark):
     labels = spark.createDataFrame([(3, 1), (1, 0)], "id bigint, is_fraud int")
     rows = exposed_cards(tx, labels).collect()
     assert {tuple(r) for r in rows} == {(10, 2, 1, 50.0), (20, 1, 0, 0.0), (30, 1, 0, 0.0), (40, 1, 0, 0.0)}
+
+
+def test_refunds_find_the_latest_purchase_that_is_large_enough(spark):
+    tx = payments(
+        spark,
+        [
+            (1, 1, 1, 1, "2015-05-01 10:00:00", 50.0),
+            (2, 1, 1, 1, "2015-05-02 10:00:00", 20.0),
+            (3, 1, 1, 1, "2015-05-03 10:00:00", -30.0),
+            (4, 1, 1, 1, "2015-05-04 10:00:00", -40.0),
+            (5, 1, 1, 1, "2015-05-04 10:00:00", -10.0),
+            (6, 1, 1, 1, "2015-05-04 10:00:00", 60.0),  # at the same second: too late
+            (7, 1, 1, 1, "2015-05-04 10:00:01", -60.0),
+            (8, 1, 1, 1, "2015-05-04 10:00:02", -70.0),
+            (9, 1, 1, 2, "2015-05-04 10:00:02", -1.0),
+            (10, 1, 1, 1, None, -5.0),
+            (11, 1, 1, 1, "2015-05-03 10:00:00", -50.0),
+        ],
+    )
+    found = {r["id"]: (r["purchase_id"], r["refunded"]) for r in match_refunds(tx).collect()}
+    assert found == {3: (1, 30.0), 11: (1, 80.0), 4: (1, 120.0), 5: (2, 10.0), 7: (6, 60.0), 8: (None, None), 9: (None, None), 10: (None, None)}
+
+
+def test_refunds_of_a_busy_account_equal_a_plain_search(spark):
+    draw = random.Random(3)
+    rows = [(k, 1, 1, 1, f"2015-01-{draw.randrange(1, 6):02} 00:00:{draw.randrange(60):02}", float(draw.choice((-1, 1, 1)) * draw.randrange(1, 40))) for k in range(600)]
+    found = {r["id"]: r["purchase_id"] for r in match_refunds(payments(spark, rows)).collect()}
+    for k, *_, at, amount in rows:
+        if amount < 0:
+            fit = [(then, other) for other, *_, then, paid in rows if then < at and paid >= -amount]
+            assert found.pop(k) == (max(fit)[1] if fit else None)
+    assert not found
