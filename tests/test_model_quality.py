@@ -7,7 +7,8 @@ from compare import sf_dir
 from fraudscope.functions import parse_timestamp
 from fraudscope.operators.metrics import average_precision
 from fraudscope.operators.model_quality import daily_top, segment_table, threshold_table
-from fraudscope.operators.models import BOOSTED_TEMPORAL, LOGISTIC_TEMPORAL
+from fraudscope.operators.models import BOOSTED_TEMPORAL, LOGISTIC_TEMPORAL, ModelSpec
+from fraudscope.operators.validation import out_of_fold_scores, pooled_f1
 from fraudscope.plans import experiments, saved_models, tables, tuning
 
 
@@ -46,6 +47,20 @@ def test_the_setting_with_the_highest_precision_is_chosen():
     assert tuning.best_setting([("a", False, None), ("b", True, None)]) == 1
 
 
+def test_out_of_fold_scores_come_from_the_other_folds(spark):
+    # the feature tells the label in folds 0 and 1 and its opposite in fold 2, which only its own scores could know
+    rows = [(k, k % 3, k // 3 % 2, float(k // 3 % 2 == (k % 3 < 2))) for k in range(300)]
+    train = spark.createDataFrame(rows, "id bigint, fold int, is_fraud int, x double")
+    out = out_of_fold_scores(ModelSpec("trees", "boosted", {"maxIter": 1, "maxDepth": 1}), train.where("fold <> 1 or id < 30"), ["x"], k=3)
+    found = {r["id"]: r for r in out.collect()}
+    assert found.keys() == {k for k, fold, *_ in rows if fold != 1 or k < 30}
+    assert all(r["prediction"] != r["label"] for k, r in found.items() if k % 3 != 1)
+    right = sum(r["label"] == r["prediction"] == 1 for r in found.values())
+    wrong = sum(r["label"] != r["prediction"] for r in found.values())
+    assert pooled_f1(out) == pytest.approx(2 * right / (2 * right + wrong))
+    assert not train.is_cached
+
+
 def test_tuned_models_are_saved_and_used(spark):
     folder = sf_dir("sf0.001")
     small = tuning.with_settings(BOOSTED_TEMPORAL, {"maxIter": 2, "maxDepth": 2})
