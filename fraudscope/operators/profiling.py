@@ -8,7 +8,11 @@ a single shuffle serves all of them.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -308,44 +312,47 @@ def top_categories(rates: DataFrame, k: int = 15) -> DataFrame:
     )
 
 
+PAIR_MOMENTS = ["pair", "n", "x", "y", "sxx", "sxy", "syy", "xmin", "xmax", "ymin", "ymax"]
+
+
 def correlations(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson r for each pair (col_a at or before col_b), over rows where both are present.
 
-    Each row is unfolded into one (pair, x, y) row per pair and the pairs are aggregated
-    by key, so the plan has eight aggregates instead of eight per pair; partial
-    aggregation leaves one row per pair and task before the shuffle. r is null with fewer
-    than two such rows or when either column is constant over them; constancy is tested
-    with min = max, never with a computed variance, which can be a tiny non-zero number
-    after merging partial results.
+    Each batch of rows is reduced to one row of moments per pair, which are then merged by
+    pair. r is null with fewer than two such rows or when either column is constant over
+    them; constancy is tested with min = max, never with a computed variance, which can be a
+    tiny non-zero number after merging partial results.
     """
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    unfolded = df.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(k).alias("pair"),
-                        F.col(a).cast("double").alias("x"),
-                        F.col(b).cast("double").alias("y"),
-                    )
-                    for k, (a, b) in enumerate(pairs)
-                ]
-            )
-        ).alias("_p")
-    ).select("_p.pair", "_p.x", "_p.y")
-    both = unfolded.where(F.col("x").isNotNull() & F.col("y").isNotNull() & ~F.isnan("x") & ~F.isnan("y"))
-    stats = both.groupBy("pair").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.regr_sxy("y", "x").alias("sxy"),
-        F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"),
-        F.min("x").alias("xmin"),
-        F.max("x").alias("xmax"),
-        F.min("y").alias("ymin"),
-        F.max("y").alias("ymax"),
+    def pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]  # null as NaN
+            known = [~np.isnan(x) for x in columns]
+            rows = []
+            for k, (i, j) in enumerate(combinations_with_replacement(range(len(columns)), 2)):
+                both = known[i] & known[j]
+                if n := int(both.sum()):
+                    x, y = columns[i][both], columns[j][both]
+                    dx, dy = x - x.mean(), y - y.mean()
+                    squares = [float(a @ b) for a, b in ((dx, dx), (dx, dy), (dy, dy))]
+                    rows.append((k, n, *map(float, (x.mean(), y.mean())), *squares, *map(float, (x.min(), x.max(), y.min(), y.max()))))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(v) for v in zip(*rows)], PAIR_MOMENTS)
+
+    pairs = list(combinations_with_replacement(cols, 2))
+    values = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    schema = "pair bigint, n bigint, " + ", ".join(f"{name} double" for name in PAIR_MOMENTS[2:])
+    total = F.sum("n").cast("double")
+    merged = lambda s, a, b: (F.sum(F.col(s) + F.col("n") * F.col(a) * F.col(b)) - F.sum(F.col("n") * F.col(a)) * F.sum(F.col("n") * F.col(b)) / total).alias(s)
+    stats = values.mapInArrow(pair_moments, schema).groupBy("pair").agg(
+        F.sum("n").alias("n"),
+        merged("sxx", "x", "x"),
+        merged("sxy", "x", "y"),
+        merged("syy", "y", "y"),
+        *[F.min(c).alias(c) for c in ("xmin", "ymin")],
+        *[F.max(c).alias(c) for c in ("xmax", "ymax")],
     )
     names = df.sparkSession.createDataFrame(
-        [(k, a, b) for k, (a, b) in enumerate(pairs)], "pair int, col_a string, col_b string"
+        [(k, a, b) for k, (a, b) in enumerate(pairs)], "pair bigint, col_a string, col_b string"
     )
     ok = (F.col("n") >= 2) & (F.col("xmin") < F.col("xmax")) & (F.col("ymin") < F.col("ymax"))
     r = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
