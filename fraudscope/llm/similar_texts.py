@@ -37,6 +37,7 @@ FREQUENT = 1 << 17  # frequent shingles kept at most; they are broadcast with 16
 MARKS = 1 << 26  # bits that tell the sets to open, 8 MB; more sets than bits only cost time
 MOST_MARKS = 1 << 29  # bits that tell the shared shingles, 64 MB at most; fewer than 16 a shingle only cost time
 COMMON = 8  # sets that share a shingle before it names a group
+SIZES = 64  # steps of size, on a logarithmic scale: the sets of a group differ in size by 1.6% at most
 
 
 def frequent_shingles(docs: DataFrame, text: str, width: int) -> np.ndarray:
@@ -185,11 +186,13 @@ def candidate_groups(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFram
     Returns (set, group) and (one, other). The sets of a group are of similar size. Two sets
     of a and b shingles must have percent / (100 + percent) * (a + b) in common to be
     linked. What they can have in common is bounded by the first shingles that both groups
-    hold, and what follows the first shingles in the larger set.
+    hold, and what follows the first shingles in the larger set. Were the sizes of a group
+    further apart, this bound would leave groups open that share one shingle by chance, and
+    their number grows with the square of the number of texts.
     """
     cells = stored(shared_shingles(sets), "shared-shingles")
     named = cells.groupBy("set", "n").agg(F.min(F.struct((F.col("sets") < COMMON).alias("rare"), "token")).alias("k"))
-    named = named.select("set", "n", F.xxhash64("k.token", F.floor(F.log("n") * 8)).alias("name"))
+    named = named.select("set", "n", F.xxhash64("k.token", F.floor(F.log("n") * SIZES)).alias("name"))
     sizes = named.groupBy("name").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
     groups = stored(named.join(sizes, "name").select("set", "n", F.xxhash64("name", F.pmod(F.xxhash64("set"), "parts")).alias("group")), "text-groups")
 

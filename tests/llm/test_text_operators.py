@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from fraudscope.llm import class_model, contamination, credentials, elias_fano, languages, main_text, quality, token_files
-from fraudscope.llm.similar_texts import link_similar_texts
+from fraudscope.llm.similar_texts import candidate_groups, link_similar_texts
 from fraudscope.llm.similar_vectors import Forest, link_similar_vectors
 from fraudscope.llm.subwords import Subwords
 
@@ -314,3 +314,13 @@ def test_cheapest_labels_equal_all_labellings():
         price = lambda keep: sum(abs(s) for s, k in zip(scores, keep) if (s > 0) != k) + sum(c for a in range(n) for b, c in edges[a] if b < a and keep[a] != keep[b])
         best = min(price([bool(m >> k & 1) for k in range(n)]) for m in range(1 << n))
         assert abs(price(main_text.cheapest_labels(scores, edges)) - best) < 1e-9
+
+
+def test_one_shingle_shared_by_chance_opens_no_groups(spark):
+    sizes = (980, 1010, 1040, 1090)
+    one = [(i, n, [1, 3] if i == 0 else [1]) for i, n in enumerate(sizes)]
+    other = [(10 + i, n, [2, 3] if i == 0 else [2]) for i, n in enumerate(sizes)]
+    sets = spark.createDataFrame(one + other, "set long, n long, first array<long>")
+    groups, pairs = candidate_groups(sets, 85)
+    assert groups.count() == 8
+    assert pairs.count() == 0
