@@ -1,11 +1,14 @@
 """Joins, folds and correlations move or order no more rows and columns than they need."""
 
 import datetime as dt
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
-from fraudscope.operators import splits
+from fraudscope.operators import splits, validation
 from fraudscope.operators.enrich import attach_labels
+from fraudscope.operators.models import ModelSpec, fit_model
 from fraudscope.operators.profiling import correlations
 
 
@@ -42,3 +45,24 @@ def test_correlations_merge_moments_of_batches(spark, capsys):
     assert got["a", "c"] is None and got["c", "c"] is None
     found.explain()
     assert "explode" not in capsys.readouterr().out, "no row is unfolded into its pairs"
+
+
+def test_folds_of_large_tables_are_fitted_one_after_another(spark, monkeypatch):
+    running, seen = [], []
+
+    def fit(*args):
+        running.append(1)
+        seen.append(len(running))
+        time.sleep(0.3)
+        model = fit_model(*args)
+        running.pop()
+        return model
+
+    monkeypatch.setattr(validation, "fit_model", fit)
+    monkeypatch.setattr(validation, "ROWS_AT_ONCE", 50, raising=False)
+    rows = spark.createDataFrame([(i, i % 5, float(i), i % 3 % 2) for i in range(60)], "id long, fold int, x double, is_fraud int")
+    spec = ModelSpec("logistic_regression", "logistic", {"maxIter": 2})
+    assert validation.out_of_fold_scores(spec, rows, ["x"]).count() == 60
+    blocks = rows.withColumn("block", F.col("fold") + 1)
+    validation.cross_validate_over_time(spec, blocks.unionByName(blocks.withColumn("block", F.lit(0))), ["x"])
+    assert seen == [1] * 10
