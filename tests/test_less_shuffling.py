@@ -6,7 +6,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from fraudscope.operators import splits, validation
+from fraudscope.operators import enrich, splits, validation
 from fraudscope.operators.enrich import attach_labels
 from fraudscope.operators.models import ModelSpec, fit_model
 from fraudscope.operators.profiling import correlations
@@ -22,6 +22,27 @@ def test_label_join_reads_only_used_columns(spark, tmp_path, capsys):
     assert "merchant_city" not in capsys.readouterr().out
 
 
+def test_label_join_sorts_no_rows_before_their_shuffle(spark, capsys):
+    rows = spark.range(100).select((F.col("id") % 40).alias("id"), F.lit("$1.00").alias("amount"))
+    labels = spark.range(30).select("id", F.lit(0).alias("is_fraud"))
+    joined = attach_labels(rows, labels.hint("merge"))
+    assert sorted(map(tuple, joined.collect())) == [(i, "$1.00", 0) for i in range(30)]
+    joined.explain()
+    plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert plan.count("Sort [") == 2, "one sort a side, after its shuffle"
+
+
+def test_copies_of_a_hot_id_are_dropped_before_the_label_join(spark, monkeypatch):
+    monkeypatch.setattr(enrich, "MOST_COPIES", 100)
+    copies = spark.range(0, 900, numPartitions=3).select(F.lit(7).cast("long").alias("id"), F.lit("$7.00").alias("amount"))
+    others = spark.range(10, 1000, numPartitions=3).select("id", F.lit("$1.00").alias("amount"))
+    rows = copies.unionByName(others)
+    assert enrich.thin_out(rows).where("id = 7").count() == 1
+    assert enrich.thin_out(rows).count() == 991
+    labels = spark.createDataFrame([(7, 1), (10, 0)], "id long, is_fraud int")
+    assert sorted(map(tuple, attach_labels(rows, labels).collect())) == [(7, "$7.00", 1), (10, "$1.00", 0)]
+
+
 def test_only_days_in_which_a_block_ends_are_ordered(spark, monkeypatch):
     ordered = []
     place = splits.ordered_positions
