@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from fraudscope.functions import event_second, from_cents, to_cents
 from fraudscope.operators.history import DAY, totals_before
+from fraudscope.session import work_dir
+from fraudscope.sources import write_table
 
 ACCOUNT = ["card_id", "merchant_id"]
 
@@ -59,6 +61,12 @@ def latest_at_least(offers: DataFrame, wants: DataFrame, by: list[str]) -> DataF
     return lined.mapInArrow(scan, ", ".join(f"{name} bigint" for name in names))
 
 
+def _kept(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, written once and read by each later step, which would else join and shuffle for them anew."""
+    path = work_dir(rows.sparkSession, name, fresh=True)
+    return rows.sparkSession.read.schema(rows.schema).parquet(write_table(rows, path))
+
+
 def match_refunds(tx: DataFrame) -> DataFrame:
     """One row per refund with the purchase it returns, and what has been refunded of that so far.
 
@@ -71,14 +79,15 @@ def match_refunds(tx: DataFrame) -> DataFrame:
     rows = rows.withColumn("day", F.floor(F.col("at") / DAY))
     refunds = rows.where("cents < 0").withColumn("cents", -F.col("cents"))
     accounts = refunds.where("ts is not null").select(*ACCOUNT).distinct()
-    purchases = rows.where("cents > 0 and ts is not null").join(accounts, ACCOUNT, "left_semi")
+    purchases = rows.where("cents > 0 and ts is not null").drop("ts").join(accounts, ACCOUNT, "left_semi")
+    purchases = _kept(purchases, "refund-purchases")
 
     # the largest purchase earlier on the day of a refund tells whether its purchase is among them
     wants = refunds.where("ts is not null").select(*ACCOUNT, "day", "at", "cents").distinct()
     earlier = Window.partitionBy(*ACCOUNT, "day").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     both = purchases.select(*ACCOUNT, "day", "at", "cents", F.lit(False).alias("asks")).unionByName(wants.withColumn("asks", F.lit(True)))
     largest = F.max(F.when(~F.col("asks"), F.col("cents"))).over(earlier)
-    wants = both.withColumn("today", F.coalesce(largest >= F.col("cents"), F.lit(False))).where("asks").drop("asks")
+    wants = _kept(both.withColumn("today", F.coalesce(largest >= F.col("cents"), F.lit(False))).where("asks").drop("asks"), "refund-days")
 
     days = purchases.groupBy(*ACCOUNT, F.col("day").alias("at")).agg(F.max("cents").alias("cents"))
     older = wants.where("not today").select(*ACCOUNT, F.col("day").alias("at"), "cents").distinct()
@@ -95,7 +104,7 @@ def match_refunds(tx: DataFrame) -> DataFrame:
     answers = latest_at_least(purchases, sent.select(*group, "at", "cents").distinct(), group)
     matches = sent.join(answers, [*group, "at", "cents"]).select(*ACCOUNT, F.col("refund_at").alias("at"), "cents", "found_id", "found_at", "found_cents")
 
-    matched = refunds.join(matches, [*ACCOUNT, "at", "cents"], "left")
+    matched = _kept(refunds.join(matches, [*ACCOUNT, "at", "cents"], "left"), "refund-matches")
     shared = totals_before(matched.where("found_id is not null"), "found_id", "at", ["cents"])
     same_second = Window.partitionBy("found_id", "at").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     shared = shared.withColumn("refunded", F.col("before_cents") + F.sum("cents").over(same_second)).drop("before_cents")

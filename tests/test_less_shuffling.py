@@ -10,6 +10,7 @@ from fraudscope.operators import enrich, splits, validation
 from fraudscope.operators.enrich import attach_labels
 from fraudscope.operators.models import ModelSpec, fit_model
 from fraudscope.operators.profiling import correlations
+from fraudscope.operators.refunds import match_refunds
 
 
 def test_label_join_reads_only_used_columns(spark, tmp_path, capsys):
@@ -43,6 +44,16 @@ def test_copies_of_a_hot_id_are_dropped_before_the_label_join(spark, monkeypatch
     assert sorted(map(tuple, attach_labels(rows, labels).collect())) == [(7, "$7.00", 1), (10, "$1.00", 0)]
 
 
+def test_refund_matching_joins_its_purchases_once(spark, capsys):
+    moment = dt.datetime(2015, 5, 1)
+    rows = [(1, 0, 50.0), (2, 24, 20.0), (3, 48, -30.0), (4, 72, -40.0)]  # made-up purchases and refunds
+    rows = [(i, moment + dt.timedelta(hours=h), 5, 6, amount) for i, h, amount in rows]
+    found = match_refunds(spark.createDataFrame(rows, "id long, ts timestamp_ntz, card_id long, merchant_id long, amount double"))
+    assert sorted((r["id"], r["purchase_id"], r["refunded"]) for r in found.collect()) == [(3, 1, 30.0), (4, 1, 70.0)]
+    found.explain()
+    assert "LeftSemi" not in capsys.readouterr().out
+
+
 def test_only_days_in_which_a_block_ends_are_ordered(spark, monkeypatch):
     ordered = []
     place = splits.ordered_positions
