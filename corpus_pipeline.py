@@ -41,8 +41,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, secrets in their texts replaced by a mark."""
-    spans = credentials.find_secrets(F.col("text"), credentials.fit_ratios(docs))
-    return docs.withColumn("text", credentials.redact(F.col("text"), spans)).withColumn("n_chars", F.length("text").cast("long"))
+    clean = credentials.redact_secrets(F.col("text"), credentials.fit_ratios(docs))
+    return docs.withColumn("text", clean).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode_subwords(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

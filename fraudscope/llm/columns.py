@@ -23,6 +23,14 @@ def texts_of(values: pa.Array) -> list[str]:
     return ["" if value is None else value for value in values.to_pylist()]
 
 
+def hand_back() -> None:
+    """Return free memory to the system; Python processes outlive their task and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
     """The batches in pieces, so that a worker holds what it makes of ``rows`` texts, not of a whole batch.
 
@@ -31,7 +39,7 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
-    pa.default_memory_pool().release_unused()
+    hand_back()
 
 
 def fold_of(key: Column, folds: int) -> Column:
@@ -60,6 +68,8 @@ def runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[tuple[i
             held.append(batch.slice(a, b - a))
     if held:
         yield now, pa.Table.from_batches(held)
+    del held
+    hand_back()
 
 
 _built: dict[str, object] = {}
@@ -76,10 +86,7 @@ def forget() -> None:
     """Drop what the worker remembers and hand the memory back to the system."""
     _built.clear()
     gc.collect()  # codecs and their memos refer to each other
-    pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
-    if trim:
-        trim(0)
+    hand_back()
 
 
 @contextmanager

@@ -23,6 +23,8 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructType
 from fraudscope.llm.columns import texts_of
 from fraudscope.llm.sampling import about
 
+RARITY = 1e-8  # share of long tokens taken to be secrets beforehand
+MARK = "[secret]"
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -89,49 +91,66 @@ def fit_ratios(docs: DataFrame, key: str = "doc_id", text: str = "text", sample:
     return (chance[1] - chance[0]).ravel()
 
 
-def find_secrets(text: Column, ratios: np.ndarray, rarity: float = 1e-8) -> Column:
+def secret_spans(text: str, ratios: np.ndarray, rarity: float) -> list[tuple[int, int, int]]:
+    """(start, kind, end) of all secrets of a text, in order."""
+    least, found, more = -math.log(rarity), pattern_spans(text), []
+    for m in TOKEN.finditer(text):
+        if ratios[pairs(m[0])].sum() >= least and not any(s < m.end() and m.start() < e for s, _, e, _ in found):
+            more.append((m.start(), 3, m.end(), m.start()))
+    return [span[:3] for span in sorted(found + more)]
+
+
+def without(text: str, spans: list[tuple[int, int]], mark: str) -> str:
+    """The text with its spans (start, end), given by their start, replaced by a mark."""
+    parts, at = [], 0
+    for start, end in spans:
+        if start >= at:
+            parts += [text[at:start], mark]
+        at = max(at, end)
+    return "".join(parts) + text[at:]
+
+
+def find_secrets(text: Column, ratios: np.ndarray, rarity: float = RARITY) -> Column:
     """Spans (kind, start, end) in code points, end exclusive, by start and then kind.
 
     ``rarity`` is the share of long tokens taken to be secrets beforehand: a token must be
     more probable as a random string by that factor. Null and empty texts have no spans.
     """
-    least = -math.log(rarity)
 
     @F.arrow_udf("array<struct<kind: string, start: int, end: int>>")
     def spans(texts: pa.Array) -> pa.Array:
-        rows = []
-        for text in texts_of(texts):
-            found = pattern_spans(text)
-            more = []
-            for m in TOKEN.finditer(text):
-                if ratios[pairs(m[0])].sum() >= least and not any(s < m.end() and m.start() < e for s, _, e, _ in found):
-                    more.append((m.start(), 3, m.end(), m.start()))
-            rows.append([{"kind": KINDS[k], "start": s, "end": e} for s, k, e, _ in sorted(found + more)])
-        return pa.array(rows, SPANS)
+        rows = (secret_spans(text, ratios, rarity) for text in texts_of(texts))
+        return pa.array([[{"kind": KINDS[k], "start": s, "end": e} for s, k, e in row] for row in rows], SPANS)
 
     return spans(text)
 
 
-def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
+def redact(text: Column, spans: Column, mark: str = MARK) -> Column:
     """The text with every span replaced by a mark; overlapping spans become one."""
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        out = []
-        for text, found in zip(texts.to_pylist(), spans.to_pylist()):
-            if text is not None and found:
-                parts, at = [], 0
-                for s in found:
-                    if s["start"] >= at:
-                        parts += [text[at : s["start"]], mark]
-                    at = max(at, s["end"])
-                text = "".join(parts) + text[at:]
-            out.append(text)
-        return pa.array(out, pa.string())
+        rows = zip(texts.to_pylist(), spans.to_pylist())
+        return pa.array([without(t, [(s["start"], s["end"]) for s in found], mark) if t and found else t for t, found in rows], pa.string())
 
     return cut(text, spans)
 
 
+def redact_secrets(text: Column, ratios: np.ndarray, rarity: float = RARITY, mark: str = MARK) -> Column:
+    """As ``redact`` of what ``find_secrets`` finds, in one step.
+
+    Two steps in a row, one taking what the other returns beside the text, keep two Python
+    processes for every task, and each holds memory until long after the task.
+    """
+
+    @F.arrow_udf("string")
+    def clean(texts: pa.Array) -> pa.Array:
+        rows = texts.to_pylist()
+        return pa.array([without(t, [(s, e) for s, _, e in secret_spans(t, ratios, rarity)], mark) if t else t for t in rows], pa.string())
+
+    return clean(text)
+
+
 def named(spans: Column) -> Column:
     """Spans as kind:start:end, joined by commas."""
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))

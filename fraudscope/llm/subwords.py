@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from fraudscope.llm.columns import Memo, lent, texts_of
 
 WORD_END = "</w>"
+LAST = "\n"  # after a fragment that ends its word; no symbol is a line break
 SHORT = 64  # symbols; longer fragments are merged with a heap, in n log n steps
 
 
@@ -57,7 +58,7 @@ class SubwordCodec:
         for token in self.ids:
             inner = token.removesuffix(WORD_END)
             self.joined.update(zip(inner, inner[1:]))
-        self.fragments = Memo(self._merge)
+        self.fragments = Memo(self._merge, 100_000)  # asked only for pieces that are not remembered
         self.pieces = Memo(self._encode_piece)
         size = max([*self.ids.values(), *self.special.values()]) + 1
         names = [""] * size
@@ -92,16 +93,16 @@ class SubwordCodec:
             start = 0
             for cut, pair in enumerate(zip(symbols, symbols[1:]), 1):
                 if pair not in self.joined:
-                    out.append(self.fragments[symbols[start:cut], False])
+                    out.append(self.fragments[symbols[start:cut]])
                     start = cut
-            out.append(self.fragments[symbols[start:], True])
+            out.append(self.fragments[symbols[start:] + LAST])
         return b"".join(out)
 
-    def _merge(self, fragment: tuple[str, bool]) -> bytes:
+    def _merge(self, fragment: str) -> bytes:
         """Join the pair of the lowest rank, leftmost first, until none is left."""
-        text, ends_word = fragment
-        symbols = list(text)
-        if ends_word:
+        symbols = list(fragment)
+        if symbols[-1] == LAST:
+            symbols.pop()
             symbols[-1] += WORD_END
         if len(symbols) > SHORT:
             symbols = self._merge_long(symbols)

@@ -153,6 +153,18 @@ def test_secrets_are_found_and_redacted(spark):
     assert rows[2]["t"] == '[secret]" and [secret]'
 
 
+def test_redaction_needs_one_python_process_a_task(spark, capsys):
+    # the password is made up for the test, and one secret lies inside another
+    texts = [None, "", f'password = "{"0123456789abcdef" * 2}" ends here', "plain words only"]
+    docs = frame(spark, texts).withColumn("n_chars", F.length("text").cast("long"))
+    clean = corpus_pipeline.redact_secrets(spark, docs, "")
+    capsys.readouterr()
+    clean.explain("simple")
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    found = {r["doc_id"]: (r["text"], r["n_chars"]) for r in clean.collect()}
+    assert found == {0: (None, None), 1: ("", 0), 2: ('[secret]" ends here', 19), 3: ("plain words only", 16)}
+
+
 def test_random_strings_differ_from_identifiers(spark):
     draw = random.Random(1)
     code = lambda n: "".join(draw.choices(credentials.ALPHABET[:62], k=n))  # made-up random strings
